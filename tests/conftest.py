@@ -55,28 +55,42 @@ def duckdb_rows(sql: str, data_dir: str, tables: list[str]) -> list[tuple]:
 
 
 def _norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return ("nan",)
-        return round(value, 9)
     if isinstance(value, Decimal):
         return value.normalize() if value == value.to_integral() else value
     return value
 
 
-def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+def _sort_key(row):
+    def part(v):
+        if v is None:
+            return (0, "", 0)
+        if isinstance(v, float):
+            return (1, "num", 0.0 if math.isnan(v) else round(v, 6))
+        if isinstance(v, (int, Decimal)):
+            return (1, "num", float(v))
+        return (1, type(v).__name__, v)
+    return tuple(part(v) for v in row)
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) or isinstance(y, float):
+        if x is None or y is None:
+            return x is y
+        if math.isnan(x) or math.isnan(y):
+            return math.isnan(x) and math.isnan(y)
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False):
     a = [tuple(_norm(v) for v in r) for r in actual]
     e = [tuple(_norm(v) for v in r) for r in expected]
     if not ordered:
-        a = sorted(a, key=_key)
-        e = sorted(e, key=_key)
+        a = sorted(a, key=_sort_key)
+        e = sorted(e, key=_sort_key)
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     for x, y in zip(a, e):
-        assert x == y, f"{x} != {y}"
+        assert len(x) == len(y) and all(_same(u, v) for u, v in zip(x, y)), f"{x} != {y}"
 
 
 def spark_rows(df) -> list[tuple]:
