@@ -30,6 +30,8 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -
             .option("multiLine", True)
             .option("quote", '"')
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "PERMISSIVE")
             .csv(path))
 
