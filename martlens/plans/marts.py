@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from martlens.functions.dates import day_diff, month_key
 from martlens.functions.exact import half_up_ratio, money, percent_of
 from martlens.operators.ranking import global_rank, rank_desc, running_total, total_over_all
+from martlens.session import checkpointed
 from martlens.sources.tables import read_tables
 
 DELIVERED = "delivered"
@@ -130,6 +131,9 @@ def seller_performance(sellers: DataFrame, items: DataFrame, orders: DataFrame,
                    F.sum("priced").alias("priced"),
                    F.sum("freight").alias("freight"))
               .where(F.col("orders_handled") > min_orders))
+    # One row per seller, used by the share, the rank and the output:
+    # computed once instead of once per use.
+    groups = checkpointed(groups)
     all_sales = groups.select(F.sum("sales")).scalar()
     ranked = global_rank(groups, "sales", "sales_rank")
     return (ranked

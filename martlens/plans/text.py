@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlens.functions.tokens import tokens
+from martlens.session import spread
 from martlens.sources.tables import read_table
 
 
 def word_count(df: DataFrame, text_col: str) -> DataFrame:
     """One row per distinct token of ``text_col``: ``word``, ``n`` occurrences.
     Null texts have no tokens; repeated rows count again."""
-    return (df.select(F.explode(tokens(text_col)).alias("word"))
+    return (spread(df.select(text_col)).select(F.explode(tokens(text_col)).alias("word"))
             .groupBy("word")
             .agg(F.count(F.lit(1)).alias("n")))
 
