@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FOOTER_SCHEMA = (
     "table string, file string, file_rows bigint, footer_bytes bigint, row_groups int, "
@@ -68,19 +69,27 @@ def _footer_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict(out, schema=ARROW_SCHEMA)
 
 
-def live_files(spark: SparkSession, path: str) -> list[str]:
-    """The data files a read of the Parquet table at ``path`` would use."""
-    return spark.read.parquet(path).inputFiles()
+def folder_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, length`` of every Parquet data file under ``folder``, listed by
+    the file source (hidden and ``_``-prefixed entries are skipped, contents
+    are not read)."""
+    return (spark.read.format("binaryFile")
+            .option("pathGlobFilter", "*.parquet")
+            .option("recursiveFileLookup", "true")
+            .load(folder)
+            .select("path", "length"))
 
 
-def footer_scan(spark: SparkSession, tables: dict[str, str | list[str]]) -> DataFrame:
-    """Footer rows for each named table; a table is given by its folder or by
-    an explicit list of files.  Files without row groups yield one row with
-    null chunk fields, so they still count as files."""
-    listing = []
+def footer_scan(spark: SparkSession, tables: dict[str, str | DataFrame]) -> DataFrame:
+    """Footer rows for each named table, given by its folder or by a DataFrame
+    with a ``path`` column of its live files.  Files without row groups yield
+    one row with null chunk fields, so they still count as files."""
+    listings = []
     for name, where in tables.items():
-        files = where if isinstance(where, list) else live_files(spark, where)
-        listing.extend((name, f) for f in files)
-    files_df = spark.createDataFrame(listing, "table string, file string")
-    parts = max(1, min(len(listing), spark.sparkContext.defaultParallelism * 4))
-    return files_df.repartition(parts, "file").mapInArrow(_footer_rows, FOOTER_SCHEMA)
+        files = folder_files(spark, where) if isinstance(where, str) else where
+        listings.append(files.select(F.lit(name).alias("table"), F.col("path").alias("file")))
+    listing = listings[0]
+    for more in listings[1:]:
+        listing = listing.unionByName(more)
+    slots = spark.sparkContext.defaultParallelism * 4
+    return listing.repartition(slots, "file").mapInArrow(_footer_rows, FOOTER_SCHEMA)

@@ -60,31 +60,23 @@ def recluster(spark: SparkSession, src: str, dst: str, keys: Sequence[str], n_fi
     return spark.read.parquet(dst)
 
 
-def stored_bytes(spark: SparkSession, files: list[str]) -> DataFrame:
-    """Total bytes and count of the given data files, listed by the file source
-    without reading their contents."""
-    listing = (spark.read.format("binaryFile").load(files).select("length")
-               if files else spark.createDataFrame([], "length long"))
-    return listing.agg(F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"),
-                       F.count(F.lit(1)).alias("files"))
-
-
-def files_for_bytes(spark: SparkSession, files: list[str], target_bytes: int) -> int:
-    """How many files of at most about ``target_bytes`` the given files'
-    contents need; only the one-row total reaches the driver."""
-    total = stored_bytes(spark, files).collect()[0]["bytes"]
+def files_for_bytes(files: DataFrame, target_bytes: int) -> int:
+    """How many files of at most about ``target_bytes`` the listed files'
+    contents need (``files`` has a ``length`` column); only the one-row
+    total reaches the driver."""
+    total = files.agg(F.coalesce(F.sum("length"), F.lit(0)).alias("bytes")).collect()[0]["bytes"]
     return max(1, math.ceil(total / target_bytes))
 
 
-def compact(spark: SparkSession, source: DataFrame, dst: str, keys: Sequence[str],
-            target_bytes: int = 128 * 1024 * 1024, options: dict[str, str] | None = None
-            ) -> DataFrame:
-    """Rewrite the rows of ``source`` (a table read) as a few files of about
-    ``target_bytes`` sorted by ``keys`` at the new location ``dst``, and check
-    that no row was lost or added.  The old files are left in place for the
-    caller to retire.  Returns the compacted table, read back."""
-    n_files = files_for_bytes(spark, source.inputFiles(), target_bytes)
-    write_sorted(source, dst, keys, n_files, options)
+def compact(spark: SparkSession, source: DataFrame, files: DataFrame, dst: str,
+            keys: Sequence[str], target_bytes: int = 128 * 1024 * 1024,
+            options: dict[str, str] | None = None) -> DataFrame:
+    """Rewrite the rows of ``source`` (a table read whose data files are listed
+    in ``files``) as a few files of about ``target_bytes`` sorted by ``keys``
+    at the new location ``dst``, and check that no row was lost or added.
+    The old files are left in place for the caller to retire.  Returns the
+    compacted table, read back."""
+    write_sorted(source, dst, keys, files_for_bytes(files, target_bytes), options)
     compacted = spark.read.parquet(dst)
     before, after = source.count(), compacted.count()
     if before != after:

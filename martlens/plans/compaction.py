@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlens.operators.layout import compact
 from martlens.sources.catalog import publish_view
-from martlens.streaming.ingest import Target, read_target
+from martlens.streaming.ingest import Target, live_files, read_target
 
 TARGET_BYTES = 128 * 1024 * 1024
 
@@ -22,6 +22,6 @@ def compact_target(spark: SparkSession, target: Target, table_name: str, dst: st
     table and its location."""
     source = read_target(spark, target)
     publish_view(source, table_name)
-    compacted = compact(spark, source, dst, keys, target_bytes)
+    compacted = compact(spark, source, live_files(spark, target), dst, keys, target_bytes)
     publish_view(compacted, table_name)
     return spark.table(table_name), dst

@@ -101,8 +101,8 @@ def state_ranking(orders: DataFrame, customers: DataFrame, items: DataFrame,
 
 
 def seller_performance(sellers: DataFrame, items: DataFrame, orders: DataFrame,
-                       min_orders: int = 5, statuses: tuple[str, ...] = ("delivered", "shipped")
-                       ) -> DataFrame:
+                       min_orders: int = 5, statuses: tuple[str, ...] = ("delivered", "shipped"),
+                       window_rank_limit: int = 100_000) -> DataFrame:
     """Per-seller orders, items, sales, freight, sales rank and market share.
 
     Item rows of delivered or shipped orders, grouped by seller id, city and
@@ -111,7 +111,9 @@ def seller_performance(sellers: DataFrame, items: DataFrame, orders: DataFrame,
 
     Items are first aggregated per ``seller_id`` (partial aggregation absorbs a
     hot seller), then joined to the seller rows; a seller row stored twice
-    doubles the sums, exactly as joining the raw rows would.
+    doubles the sums, exactly as joining the raw rows would.  Sellers are
+    ranked with one window while there are at most ``window_rank_limit`` of
+    them, else with ``global_rank``.
     """
     o = orders.where(F.col("order_status").isin(*statuses)).select("order_id")
     per_seller = (items.select("order_id", "seller_id", "order_item_id", "price", "freight_value")
@@ -135,7 +137,12 @@ def seller_performance(sellers: DataFrame, items: DataFrame, orders: DataFrame,
     # computed once instead of once per use.
     groups = checkpointed(groups)
     all_sales = groups.select(F.sum("sales")).scalar()
-    ranked = global_rank(groups, "sales", "sales_rank")
+    # A seller table of proven small size is ranked in one window; a large
+    # one by the distributed rank, which never gathers it in one task.
+    if groups.count() <= window_rank_limit:
+        ranked = groups.withColumn("sales_rank", rank_desc("sales"))
+    else:
+        ranked = global_rank(groups, "sales", "sales_rank")
     return (ranked
             .select(
                 "seller_id", "seller_city", "seller_state",

@@ -20,7 +20,7 @@ def _per_file(footers: DataFrame, *keys: str) -> DataFrame:
                                              F.max("footer_bytes").alias("footer_bytes"))
 
 
-def table_size(spark: SparkSession, tables: dict[str, str | list[str]]) -> DataFrame:
+def table_size(spark: SparkSession, tables: dict[str, str | DataFrame]) -> DataFrame:
     """Per table: stored (compressed) and raw (uncompressed) bytes of its column
     chunks and bytes of its file footers."""
     f = footer_scan(spark, tables)
@@ -32,7 +32,7 @@ def table_size(spark: SparkSession, tables: dict[str, str | list[str]]) -> DataF
         F.col("footer_bytes").cast("bigint"))
 
 
-def column_size(spark: SparkSession, table: str | list[str]) -> DataFrame:
+def column_size(spark: SparkSession, table: str | DataFrame) -> DataFrame:
     """Per column of one table: stored and raw bytes, largest first."""
     f = footer_scan(spark, {"t": table}).where(F.col("column").isNotNull())
     return (f.groupBy(F.col("column").alias("name"))
@@ -41,15 +41,15 @@ def column_size(spark: SparkSession, table: str | list[str]) -> DataFrame:
             .orderBy(F.col("compressed_col").desc(), "name"))
 
 
-def file_counts(spark: SparkSession, tables: dict[str, str | list[str]]) -> DataFrame:
+def file_counts(spark: SparkSession, tables: dict[str, str | DataFrame]) -> DataFrame:
     """Per table: live data files (empty ones included) and stored rows."""
     per_file = _per_file(footer_scan(spark, tables), "table")
     return per_file.groupBy("table").agg(F.count(F.lit(1)).cast("bigint").alias("parts"),
                                          F.sum("file_rows").cast("bigint").alias("rows"))
 
 
-def file_status(spark: SparkSession, table: str, active: list[str], superseded: list[str]
-                ) -> DataFrame:
+def file_status(spark: SparkSession, table: str, active: str | DataFrame,
+                superseded: str | DataFrame) -> DataFrame:
     """Files and rows of a table, split into the files it reads now
     (``active``) and those a compaction superseded."""
     per_file = _per_file(footer_scan(spark, {"active": active, "superseded": superseded}), "table")
@@ -71,7 +71,7 @@ def _overlaps(column: str, ranges: Sequence[tuple[str, str]]) -> F.Column:
     return lo.isNull() | hi.isNull() | hit
 
 
-def scan_cost(spark: SparkSession, tables: dict[str, str | list[str]],
+def scan_cost(spark: SparkSession, tables: dict[str, str | DataFrame],
               bounds: dict[str, Sequence[tuple[str, str]]], read_columns: Sequence[str]
               ) -> DataFrame:
     """Per table: rows and stored bytes a filter must read when row groups are

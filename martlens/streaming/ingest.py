@@ -98,15 +98,24 @@ def read_target(spark: SparkSession, target: Target, schema: T.StructType = SAMP
             .select(*schema.fieldNames()))
 
 
-def live_files(spark: SparkSession, target: Target) -> list[str]:
-    """Data files of the committed attempts: the files a reader of the target reads."""
-    done = commits(spark, target).select("epoch", "attempt").distinct()
-    data = _read_parquet(spark, target.data, T.StructType(SAMPLE_ROWS.fields + [
-        T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]))
-    if data is None:
-        return []
-    folders = {f"epoch={r.epoch}/attempt={r.attempt}/" for r in done.collect()}
-    return [f for f in data.inputFiles() if any(k in f for k in folders)]
+def live_files(spark: SparkSession, target: Target) -> DataFrame:
+    """``path, length`` of the data files of committed attempts: the files a
+    reader of the target reads.  Listed by the file source, never collected."""
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+               .option("recursiveFileLookup", "true"))
+    try:
+        files = listing.load(target.data).select("path", "length")
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error):
+            return spark.createDataFrame([], "path string, length bigint")
+        raise
+    folder = F.regexp_extract("path", r"/epoch=(\d+)/attempt=([0-9a-zA-Z]+)/", 0)
+    committed = _committed_folders(spark, target).select(
+        F.concat(F.lit("/epoch="), F.col("epoch").cast("string"), F.lit("/attempt="),
+                 F.col("attempt"), F.lit("/")).alias("_folder"))
+    return (files.withColumn("_folder", folder)
+            .join(F.broadcast(committed), "_folder", "left_semi")
+            .select("path", "length"))
 
 
 def _accepted_arrivals(batch: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -171,3 +171,11 @@ def test_category_reviews_fan_out_and_null_scores(spark):
     first = {r.category_name: r.satisfaction_rank
              for r in marts.category_analysis(p, t, i, rv, o, min_rows=0, nulls_first=True).collect()}
     assert first == {"cat_b": 1, "Category A": 2}
+
+
+def test_seller_rank_is_the_same_both_ways(spark, sf_mid):
+    t = {n: spark.read.parquet(f"{sf_mid}/{n}.parquet") for n in ("sellers", "order_items", "shop_orders")}
+    small = marts.seller_performance(t["sellers"], t["order_items"], t["shop_orders"], min_orders=0)
+    large = marts.seller_performance(t["sellers"], t["order_items"], t["shop_orders"], min_orders=0,
+                                     window_rank_limit=0)
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
