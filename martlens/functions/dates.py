@@ -22,3 +22,10 @@ def years_crossed(as_of: Column, born: Column | str) -> Column:
     Birthdays are not considered: someone born 2000-12-31 is 20 on 2020-01-01.
     """
     return F.year(as_of) - F.year(born)
+
+
+def timestamp_ntz(value) -> Column:
+    """A zone-less timestamp literal from a Python ``datetime`` (or ISO text),
+    independent of the session and Python time zones."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.functions.dates import years_crossed
+from martlens.functions.dates import timestamp_ntz, years_crossed
 from martlens.functions.draws import normal, uniform_u32, uuid_v4
 from martlens.operators.layout import write_sorted
 from martlens.schemas import PERSONS, SAMPLES
@@ -47,7 +47,7 @@ def generate_samples(spark: SparkSession, n: int = SAMPLE_ROWS_N, seed: int = 0,
             .select(F.col("id"), uniform_u32(seed, 0, F.col("id")).alias("r"))
             .select((r % 999 + 1).cast("bigint").alias("int_col"),
                     uuid_v4(seed, 10, F.col("id")).alias("uuid_col"),
-                    F.timestamp_add("SECOND", -F.floor(r / 1000), F.lit(as_of).cast("timestamp_ntz"))
+                    F.timestamp_add("SECOND", -F.floor(r / 1000), timestamp_ntz(as_of))
                     .alias("dt_col"),
                     bucket.alias("str_col")))
 
@@ -72,7 +72,7 @@ def generate_persons(spark: SparkSession, n: int = PERSONS_N, seed: int = 0,
                     born.alias("date_birth"),
                     F.when(ident % 3 == 1, 1).otherwise(0).cast("smallint").alias("gender"),
                     F.when(married, 1).otherwise(0).cast("smallint").alias("is_marital"),
-                    F.lit(dt.datetime.combine(as_of.date(), dt.time())).cast("timestamp_ntz")
+                    timestamp_ntz(dt.datetime.combine(as_of.date(), dt.time()))
                     .alias("dt_create")))
 
 

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlens.functions.dates import timestamp_ntz
 from martlens.operators.checks import row_counts
 from martlens.plans import marts
 from martlens.schemas import MARKETPLACE, ORDER_REVIEWS, PERSONS
@@ -137,7 +138,7 @@ def insert_persons_with_defaults(spark: SparkSession, rows: DataFrame, database:
     catalog.ensure_database(spark, database, root)
     catalog.declare_table(spark, database, "persons", PERSONS, f"{root}/persons")
     catalog.append_with_defaults(rows, qualified(database, "persons"),
-                                 {"dt_create": F.lit(as_of).cast("timestamp_ntz")})
+                                 {"dt_create": timestamp_ntz(as_of)})
     return spark.table(qualified(database, "persons"))
 
 

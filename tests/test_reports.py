@@ -9,7 +9,8 @@ from decimal import Decimal
 
 import pytest
 
-from martlens.plans import cohorts, cohorts_sql, commerce, commerce_sql, query_log, text, text_sql
+from martlens.plans import (cohorts, cohorts_sql, commerce, commerce_sql, insights, insights_sql,
+                            query_log, text, text_sql)
 from martlens.schemas import PERSONS
 from tests.conftest import assert_same_rows, duckdb_rows, spark_rows
 
@@ -139,3 +140,18 @@ def test_reconciliation_law(spark, sf_mid):
 def test_table_preview(spark, sf_mid):
     rows = commerce.table_preview_job(spark, sf_mid).collect()
     assert len(rows) == 5 and len(rows[0]) == 8
+
+
+INSIGHTS = [
+    (insights.review_response_times_job, insights_sql.REVIEW_RESPONSE_TIMES_SQL),
+    (insights.seller_state_flows_job, insights_sql.SELLER_STATE_FLOWS_SQL),
+    (insights.freight_share_by_category_job, insights_sql.FREIGHT_SHARE_BY_CATEGORY_SQL),
+    (insights.monthly_new_customers_job, insights_sql.MONTHLY_NEW_CUSTOMERS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", INSIGHTS, ids=[c[0].__name__ for c in INSIGHTS])
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+def test_insight_matches_sql(spark, request, folder, job, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(spark_rows(job(spark, data_dir)), duckdb_rows(sql, data_dir, TABLES))
