@@ -27,6 +27,9 @@ from martlens.session import new_work_dir
 from martlens.sources.tables import read_table, table_path
 
 N_FILES = 16
+# Row groups of 16 MiB: fine enough that a range filter on the clustering key
+# skips most of a file, large enough for efficient scans.
+ROW_GROUP_BYTES = 16 * 1024 * 1024
 LAYOUTS = {
     "date_birth": (["date_birth"], {}),
     "region_date_birth": (["region", "date_birth"], {}),
@@ -38,7 +41,7 @@ QUERY_B_COLUMNS = ["region", "is_marital", "date_birth", "gender"]
 
 
 def write_layouts(persons: DataFrame, root: str, n_files: int = N_FILES,
-                  row_group_bytes: int | None = None, layouts: dict | None = None
+                  row_group_bytes: int | None = ROW_GROUP_BYTES, layouts: dict | None = None
                   ) -> dict[str, str]:
     """Write each layout of ``persons`` as its own table under ``root``;
     returns layout name -> table path."""
@@ -77,17 +80,17 @@ def layout_scan_cost(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 def benchmark(spark: SparkSession, paths: dict[str, str], repeats: int = 3) -> DataFrame:
-    """Times queries A and B on each layout (best of ``repeats`` runs, each run
-    fetching its few result rows) next to the rows and bytes each must read."""
+    """Times queries A and B on each layout (best of ``repeats`` runs, each a
+    freshly planned query fetching its few result rows, so no run reuses
+    another's shuffle output) next to the rows and bytes each must read."""
     timings = []
+    queries = {"A": cohorts.cohort_by_birth_range, "B": cohorts.cohort_married}
     for layout, path in paths.items():
-        persons = spark.read.parquet(path)
-        for query, df in (("A", cohorts.cohort_by_birth_range(persons)),
-                          ("B", cohorts.cohort_married(persons))):
+        for query, build in queries.items():
             best, rows = None, 0
             for _ in range(repeats):
                 start = time.perf_counter()
-                rows = len(df.collect())
+                rows = len(build(spark.read.parquet(path)).collect())
                 spent = time.perf_counter() - start
                 best = spent if best is None else min(best, spent)
             timings.append((layout, query, float(best), rows))
@@ -109,14 +112,16 @@ def _persons(spark: SparkSession, data_dir: str) -> DataFrame:
 def persons_sorted_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons written clustered on ``date_birth`` into at most 16 files."""
     path = new_work_dir(spark, "person_data")
-    write_sorted(_persons(spark, data_dir), path, ["date_birth"], N_FILES)
+    write_sorted(_persons(spark, data_dir), path, ["date_birth"], N_FILES,
+                 {"parquet.block.size": str(ROW_GROUP_BYTES)})
     return spark.read.parquet(path)
 
 
 def persons_recluster_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons copied into a new table clustered on (region, date_birth)."""
     path = new_work_dir(spark, "person_data_opt")
-    write_sorted(_persons(spark, data_dir), path, ["region", "date_birth"], N_FILES)
+    write_sorted(_persons(spark, data_dir), path, ["region", "date_birth"], N_FILES,
+                 {"parquet.block.size": str(ROW_GROUP_BYTES)})
     return spark.read.parquet(path)
 
 
