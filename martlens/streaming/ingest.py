@@ -136,10 +136,13 @@ def _write_epoch(spark: SparkSession, batch: DataFrame, epoch: int, target: Targ
     folder = f"epoch={epoch}/attempt={attempt}"
     out = rows.select(*schema.fieldNames())
     options = {}
+    buffered = None
     if max_rows_per_file:
-        out = out.persist()
-        n = out.count()
-        out = out.repartition(max(1, math.ceil(n / max_rows_per_file)))
+        # Spread the gathered rows over as many writers as files are needed,
+        # so no single task writes the whole buffer.
+        buffered = out.persist()
+        n = buffered.count()
+        out = buffered.repartition(max(1, math.ceil(n / max_rows_per_file)))
         options["maxRecordsPerFile"] = str(max_rows_per_file)
     out.write.options(**options).parquet(f"{target.data}/{folder}")
     if summary:
@@ -153,6 +156,8 @@ def _write_epoch(spark: SparkSession, batch: DataFrame, epoch: int, target: Targ
                            F.lit(attempt).alias("attempt"), "batch_id", SOURCE_FILE,
                            F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
     per_arrival.coalesce(1).write.parquet(f"{target.commits}/epoch={epoch}")
+    if buffered is not None:
+        buffered.unpersist()
     accepted.unpersist()
 
 
