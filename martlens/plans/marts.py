@@ -24,7 +24,7 @@ bounded; the seller table grows with the data and is ranked with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlens.functions.dates import day_diff, month_key
@@ -36,7 +36,7 @@ from martlens.sources.tables import read_tables
 DELIVERED = "delivered"
 
 
-def _gross() -> F.Column:
+def _gross() -> Column:
     return F.col("price") + F.col("freight_value")
 
 
@@ -50,12 +50,15 @@ def monthly_sales(orders: DataFrame, items: DataFrame, min_rows: int = 10) -> Da
     o = (orders
          .where((F.col("order_status") == DELIVERED) & F.col("order_purchase_timestamp").isNotNull())
          .select("order_id", month_key("order_purchase_timestamp").alias("year_month")))
-    i = items.select("order_id", _gross().alias("gross"), "freight_value")
-    months = (o.join(i, "order_id")
+    per_order = (items.groupBy("order_id")
+                 .agg(F.count(F.lit(1)).alias("rows"),
+                      F.sum(_gross()).alias("gross"),
+                      F.sum("freight_value").alias("freight")))
+    months = (o.join(per_order, "order_id")
               .groupBy("year_month")
-              .agg(F.count(F.lit(1)).alias("total_orders"),
+              .agg(F.sum("rows").alias("total_orders"),
                    F.sum("gross").alias("revenue"),
-                   F.sum("freight_value").alias("freight"))
+                   F.sum("freight").alias("freight"))
               .where(F.col("total_orders") > min_rows))
     return (months
             .select(
@@ -79,13 +82,14 @@ def state_ranking(orders: DataFrame, customers: DataFrame, items: DataFrame,
     """
     o = orders.where(F.col("order_status") == DELIVERED).select("order_id", "customer_id")
     c = customers.select("customer_id", "customer_unique_id", F.col("customer_state").alias("state"))
-    i = items.select("order_id", _gross().alias("gross"))
-    states = (o.join(c, "customer_id").join(i, "order_id")
+    per_order = (items.groupBy("order_id")
+                 .agg(F.sum(_gross()).alias("gross"), F.count(_gross()).alias("gross_rows")))
+    states = (o.join(c, "customer_id").join(per_order, "order_id")
               .groupBy("state")
               .agg(F.countDistinct("order_id").alias("total_orders"),
                    F.countDistinct("customer_unique_id").alias("unique_customers"),
                    F.sum("gross").alias("revenue"),
-                   F.count("gross").alias("gross_rows"))
+                   F.sum("gross_rows").alias("gross_rows"))
               .where(F.col("total_orders") > min_orders))
     return (states
             .select(
@@ -109,21 +113,31 @@ def seller_performance(sellers: DataFrame, items: DataFrame, orders: DataFrame,
     state; sellers with more than ``min_orders`` distinct orders are kept.
     Sales are the sum of ``price`` without freight.
 
-    Items are first aggregated per ``seller_id`` (partial aggregation absorbs a
-    hot seller), then joined to the seller rows; a seller row stored twice
-    doubles the sums, exactly as joining the raw rows would.  Sellers are
+    Items are first reduced per (order, seller) and joined to one row per
+    order, so the distinct order count becomes a plain count and a hot seller
+    or order is combined map-side; the per-seller result then joins the
+    seller rows, where a seller row stored twice doubles the sums, exactly as
+    joining the raw rows would.  Sellers are
     ranked with one window while there are at most ``window_rank_limit`` of
     them, else with ``global_rank``.
     """
-    o = orders.where(F.col("order_status").isin(*statuses)).select("order_id")
-    per_seller = (items.select("order_id", "seller_id", "order_item_id", "price", "freight_value")
-                  .join(o, "order_id")
+    # One row per order, carrying how many stored rows it has (copies of an
+    # order multiply its items, as a join of the raw rows would).
+    o = (orders.where(F.col("order_status").isin(*statuses))
+         .groupBy("order_id").agg(F.count(F.lit(1)).alias("copies")))
+    per_pair = (items.groupBy("order_id", "seller_id")
+                .agg(F.count("order_item_id").alias("items"),
+                     F.sum("price").alias("sales"),
+                     F.count("price").alias("priced"),
+                     F.sum("freight_value").alias("freight")))
+    m = F.col("copies")
+    per_seller = (per_pair.join(o, "order_id")
                   .groupBy("seller_id")
-                  .agg(F.countDistinct("order_id").alias("orders"),
-                       F.count("order_item_id").alias("items"),
-                       F.sum("price").alias("sales"),
-                       F.count("price").alias("priced"),
-                       F.sum("freight_value").alias("freight")))
+                  .agg(F.count(F.lit(1)).alias("orders"),
+                       F.sum(F.col("items") * m).alias("items"),
+                       F.sum(F.col("sales") * m).alias("sales"),
+                       F.sum(F.col("priced") * m).alias("priced"),
+                       F.sum(F.col("freight") * m).alias("freight")))
     groups = (sellers.select("seller_id", "seller_city", "seller_state")
               .join(per_seller, "seller_id")
               .groupBy("seller_id", "seller_city", "seller_state")
@@ -213,23 +227,42 @@ def category_analysis(products: DataFrame, translation: DataFrame, items: DataFr
     with more than ``min_rows`` joined rows are kept.  ``satisfaction_rank``
     puts categories without any score last, or first with ``nulls_first``.
 
-    The order-level joins (items, reviews, orders) all use ``order_id`` and
-    share one partitioning; the result is reduced per ``product_id`` before
-    the (skewed) product join, so a hot product is combined map-side.
+    Items are reduced per (order, product) and reviews per order before the
+    order-level joins, which then match one row per order on each side; the
+    review fan-out is applied as a multiplier instead of as joined rows.  The
+    result is reduced per ``product_id`` before the (skewed) product join, so
+    a hot product is combined map-side.
     """
-    o = orders.where(F.col("order_status") == DELIVERED).select("order_id")
-    r = reviews.select("order_id", "review_id", "review_score")
-    per_product = (items.select("order_id", "product_id", "price")
-                   .join(r, "order_id", "left")
-                   .join(o, "order_id")
+    o = (orders.where(F.col("order_status") == DELIVERED)
+         .groupBy("order_id").agg(F.count(F.lit(1)).alias("copies")))
+    per_review_order = (reviews.groupBy("order_id")
+                        .agg(F.count(F.lit(1)).alias("review_rows"),
+                             F.sum("review_score").alias("score_sum"),
+                             F.count("review_score").alias("scored"),
+                             F.count("review_id").alias("reviewed"),
+                             F.count_if(F.col("review_score") == 1).alias("low")))
+    per_item_group = (items.groupBy("order_id", "product_id")
+                      .agg(F.count(F.lit(1)).alias("n"),
+                           F.sum("price").alias("value"),
+                           F.count("price").alias("priced")))
+    # Every item row pairs with each review row of its order (or with one
+    # empty row when there is none) and with each stored copy of the order.
+    n, copies = F.col("n"), F.col("copies")
+    fan = F.coalesce(F.col("review_rows"), F.lit(1)) * copies
+
+    def per_review(c: str) -> Column:
+        return n * F.coalesce(F.col(c), F.lit(0)) * copies
+
+    per_product = (per_item_group.join(o, "order_id")
+                   .join(per_review_order, "order_id", "left")
                    .groupBy("product_id")
-                   .agg(F.count(F.lit(1)).alias("rows"),
-                        F.sum("price").alias("revenue"),
-                        F.count("price").alias("priced"),
-                        F.sum("review_score").alias("score_sum"),
-                        F.count("review_score").alias("scored"),
-                        F.count("review_id").alias("reviewed"),
-                        F.count_if(F.col("review_score") == 1).alias("low")))
+                   .agg(F.sum(n * fan).alias("rows"),
+                        F.sum(F.col("value") * fan).alias("revenue"),
+                        F.sum(F.col("priced") * fan).alias("priced"),
+                        F.sum(per_review("score_sum")).alias("score_sum"),
+                        F.sum(per_review("scored")).alias("scored"),
+                        F.sum(per_review("reviewed")).alias("reviewed"),
+                        F.sum(per_review("low")).alias("low")))
     names = (products.where(F.col("product_category_name").isNotNull())
              .select("product_id", "product_category_name")
              .join(translation.select("product_category_name", "product_category_name_english"),
