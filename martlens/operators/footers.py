@@ -8,9 +8,11 @@ the footers of its files with pyarrow.  No data page is read.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,4 +94,7 @@ def footer_scan(spark: SparkSession, tables: dict[str, str | DataFrame]) -> Data
     for more in listings[1:]:
         listing = listing.unionByName(more)
     slots = spark.sparkContext.defaultParallelism * 4
+    # Ship the reader with the task, so executors need pyarrow but not this
+    # package on their Python path.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return listing.repartition(slots, "file").mapInArrow(_footer_rows, FOOTER_SCHEMA)

@@ -40,6 +40,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martlens.schemas import SAMPLE_ROWS
 
 SOURCE_FILE = "source_file"
+SOURCE_TIME = "source_time"
 COMMIT_SCHEMA = "epoch bigint, attempt string, batch_id bigint, source_file string, rows bigint"
 SUMMARY_SCHEMA = ("str_col string, unique_uuids bigint, total_int bigint, rows bigint, "
                   "epoch bigint, attempt string")
@@ -119,10 +120,12 @@ def live_files(spark: SparkSession, target: Target) -> DataFrame:
 
 
 def _accepted_arrivals(batch: DataFrame, earlier: DataFrame) -> DataFrame:
-    """One landed file per batch id not committed before this epoch."""
-    arrivals = batch.select("batch_id", SOURCE_FILE).distinct()
+    """One landed file per batch id not committed before this epoch: the
+    earliest landed (then lowest path) when several deliver the same id."""
+    arrivals = batch.select("batch_id", SOURCE_FILE, SOURCE_TIME).distinct()
     fresh = arrivals.join(earlier.select("batch_id").distinct(), "batch_id", "left_anti")
-    return fresh.groupBy("batch_id").agg(F.min(SOURCE_FILE).alias(SOURCE_FILE))
+    first = F.min(F.struct(SOURCE_TIME, SOURCE_FILE))
+    return fresh.groupBy("batch_id").agg(first[SOURCE_FILE].alias(SOURCE_FILE))
 
 
 def _write_epoch(spark: SparkSession, batch: DataFrame, epoch: int, target: Target,
@@ -167,7 +170,9 @@ def landing_stream(spark: SparkSession, landing: str, schema: T.StructType,
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+    return (reader.parquet(landing)
+            .withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+            .withColumn(SOURCE_TIME, F.col("_metadata.file_modification_time")))
 
 
 def start_ingest(spark: SparkSession, landing: str, target: Target, checkpoint: str, *,
@@ -212,8 +217,9 @@ def read_with_pending(spark: SparkSession, target: Target, landing: str,
     from one of them."""
     done = commits(spark, target)
     landed = (spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
-              .withColumn(SOURCE_FILE, F.col("_metadata.file_path")))
-    pending_files = (landed.select("batch_id", SOURCE_FILE).distinct()
+              .withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+              .withColumn(SOURCE_TIME, F.col("_metadata.file_modification_time")))
+    pending_files = (landed.select("batch_id", SOURCE_FILE, SOURCE_TIME).distinct()
                      .join(done.select(SOURCE_FILE), SOURCE_FILE, "left_anti"))
     chosen = _accepted_arrivals(pending_files, done)
     pending = landed.join(chosen, ["batch_id", SOURCE_FILE], "left_semi")
