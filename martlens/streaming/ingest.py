@@ -6,10 +6,10 @@ A file-source stream reads the landing folder, and every micro-batch (an
 *epoch*) is handled by ``foreachBatch``:
 
 1. The epoch's arrivals, ``(batch_id, source_file)`` pairs, are reduced to the
-   batch ids not committed in an earlier epoch, one file per batch id.  This
-   small table (bounded by the files per trigger) is broadcast and the rows
-   of the accepted arrivals are kept by a map-side semi-join; no row leaves
-   the JVM.
+   batch ids not committed in an earlier epoch, one file per batch id (the
+   earliest landed).  The rows of the accepted arrivals are kept by a
+   semi-join against this small table, which Spark broadcasts when its
+   measured size allows; no row leaves the JVM.
 2. The rows go to a new attempt folder ``data/epoch=E/attempt=A``; optional
    per-bucket partial sums go to ``summary/epoch=E/attempt=A``.
 3. Only then is the commit record ``commits/epoch=E`` written: which attempt
@@ -94,8 +94,7 @@ def read_target(spark: SparkSession, target: Target, schema: T.StructType = SAMP
         T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]))
     if data is None:
         return spark.createDataFrame([], schema)
-    return (data.join(F.broadcast(_committed_folders(spark, target)), ["epoch", "attempt"],
-                      "left_semi")
+    return (data.join(_committed_folders(spark, target), ["epoch", "attempt"], "left_semi")
             .select(*schema.fieldNames()))
 
 
@@ -115,7 +114,7 @@ def live_files(spark: SparkSession, target: Target) -> DataFrame:
         F.concat(F.lit("/epoch="), F.col("epoch").cast("string"), F.lit("/attempt="),
                  F.col("attempt"), F.lit("/")).alias("_folder"))
     return (files.withColumn("_folder", folder)
-            .join(F.broadcast(committed), "_folder", "left_semi")
+            .join(committed, "_folder", "left_semi")
             .select("path", "length"))
 
 
@@ -134,7 +133,7 @@ def _write_epoch(spark: SparkSession, batch: DataFrame, epoch: int, target: Targ
     if done.where(F.col("epoch") == epoch).limit(1).count() > 0:
         return  # replay of an epoch committed before a restart
     accepted = _accepted_arrivals(batch, done.where(F.col("epoch") < epoch)).persist()
-    rows = batch.join(F.broadcast(accepted), ["batch_id", SOURCE_FILE], "left_semi")
+    rows = batch.join(accepted, ["batch_id", SOURCE_FILE], "left_semi")
     attempt = uuid.uuid4().hex
     folder = f"epoch={epoch}/attempt={attempt}"
     out = rows.select(*schema.fieldNames())
@@ -155,8 +154,7 @@ def _write_epoch(spark: SparkSession, batch: DataFrame, epoch: int, target: Targ
          .write.parquet(f"{target.summary}/{folder}"))
     per_arrival = (rows.groupBy("batch_id", SOURCE_FILE).agg(F.count(F.lit(1)).alias("rows"))
                    .join(accepted, ["batch_id", SOURCE_FILE], "right")
-                   .select(F.lit(epoch).cast("bigint").alias("epoch"),
-                           F.lit(attempt).alias("attempt"), "batch_id", SOURCE_FILE,
+                   .select(F.lit(attempt).alias("attempt"), "batch_id", SOURCE_FILE,
                            F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
     per_arrival.coalesce(1).write.parquet(f"{target.commits}/epoch={epoch}")
     if buffered is not None:
@@ -234,8 +232,7 @@ def read_bucket_summary(spark: SparkSession, target: Target) -> DataFrame:
     parts = _read_parquet(spark, target.summary, SUMMARY_SCHEMA)
     if parts is None:
         return spark.createDataFrame([], "str_col string, unique_uuids bigint, total_int bigint")
-    return (parts.join(F.broadcast(_committed_folders(spark, target)), ["epoch", "attempt"],
-                       "left_semi")
+    return (parts.join(_committed_folders(spark, target), ["epoch", "attempt"], "left_semi")
             .groupBy("str_col")
             .agg(F.sum("unique_uuids").cast("bigint").alias("unique_uuids"),
                  F.sum("total_int").cast("bigint").alias("total_int")))
