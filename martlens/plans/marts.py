@@ -13,13 +13,16 @@ Conventions shared by all five:
   item rows, not orders, and ``avg_order_value`` is a mean per item row; those
   are the definitions the marts have always published.
 
-Scale notes: the order/item joins are shuffle joins on ``order_id``, which has
-about one item per order and no hot key.  Seller and product keys are skewed
-(one seller holds about a tenth of the items), so those marts aggregate per
-seller or product before joining the seller/product dimension, leaving one row
-per key to join.  Group tables for months, states and categories are small and
-bounded; the seller table grows with the data and is ranked with
-``global_rank``.
+Scale notes: item rows (and review rows) are first reduced per order with a
+map-side partial aggregation, so the order joins match one row per order on
+each side and an order with very many items costs no more than any other.
+Seller and product keys are skewed (one seller holds about a tenth of the
+items), so those marts also reduce per seller or product before joining the
+seller/product dimension, leaving one row per key to join.  Repeated order
+rows are carried as a ``copies`` multiplier, which keeps every sum equal to
+that of the raw join.  Group tables for months, states and categories are
+small and bounded and use ordinary windows; the seller table grows with the
+data and is ranked with ``global_rank`` once it is large.
 """
 
 from __future__ import annotations
@@ -117,9 +120,9 @@ def seller_performance(sellers: DataFrame, items: DataFrame, orders: DataFrame,
     order, so the distinct order count becomes a plain count and a hot seller
     or order is combined map-side; the per-seller result then joins the
     seller rows, where a seller row stored twice doubles the sums, exactly as
-    joining the raw rows would.  Sellers are
-    ranked with one window while there are at most ``window_rank_limit`` of
-    them, else with ``global_rank``.
+    joining the raw rows would.  Sellers are ranked with one window while
+    there are at most ``window_rank_limit`` of them, else with
+    ``global_rank``.
     """
     # One row per order, carrying how many stored rows it has (copies of an
     # order multiply its items, as a join of the raw rows would).
