@@ -62,9 +62,16 @@ def flag_references(child: DataFrame, column: str, parent: DataFrame, parent_col
 
 def reference_report(name: str, child: DataFrame, column: str, parent: DataFrame,
                      parent_column: str) -> DataFrame:
-    flagged = flag_references(child.select(column), column, parent, parent_column)
+    """Child rows, null keys and orphan rows of one reference.  Child rows are
+    first counted per key (a hot key becomes one row map-side), each key is
+    flagged against the parent, and the counts are summed per flag."""
+    per_key = child.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    flagged = flag_references(per_key, column, parent, parent_column)
+    rows = F.col("_rows")
     return flagged.agg(
-        F.count(F.lit(1)).cast("bigint").alias("child_rows"),
-        F.count_if(F.col("ref_status") == REF_NULL).cast("bigint").alias("null_keys"),
-        F.count_if(F.col("ref_status") == REF_ORPHAN).cast("bigint").alias("orphan_rows"),
+        F.coalesce(F.sum(rows), F.lit(0)).cast("bigint").alias("child_rows"),
+        F.coalesce(F.sum(F.when(F.col("ref_status") == REF_NULL, rows)), F.lit(0))
+        .cast("bigint").alias("null_keys"),
+        F.coalesce(F.sum(F.when(F.col("ref_status") == REF_ORPHAN, rows)), F.lit(0))
+        .cast("bigint").alias("orphan_rows"),
     ).select(F.lit(name).alias("reference"), "child_rows", "null_keys", "orphan_rows")

@@ -43,15 +43,16 @@ def seller_state_flows(items: DataFrame, orders: DataFrame, customers: DataFrame
                        sellers: DataFrame) -> DataFrame:
     """Delivered item rows and gross value per (seller state, customer state)
     lane, with each lane's share of all gross value.  Items are reduced per
-    (seller, customer state) before the seller join, so a hot seller joins as
-    a few rows."""
+    (order, seller) before the order join and per (seller, customer state)
+    before the seller join, so a hot order or seller joins as a few rows."""
     o = orders.where(F.col("order_status") == DELIVERED).select("order_id", "customer_id")
     c = customers.select("customer_id", "customer_state")
-    per_seller = (items.select("order_id", "seller_id", (F.col("price") + F.col("freight_value"))
-                               .alias("gross"))
-                  .join(o, "order_id").join(c, "customer_id")
+    per_pair = (items.groupBy("order_id", "seller_id")
+                .agg(F.count(F.lit(1)).alias("rows"),
+                     F.sum(F.col("price") + F.col("freight_value")).alias("gross")))
+    per_seller = (per_pair.join(o, "order_id").join(c, "customer_id")
                   .groupBy("seller_id", "customer_state")
-                  .agg(F.count(F.lit(1)).alias("rows"), F.sum("gross").alias("gross")))
+                  .agg(F.sum("rows").alias("rows"), F.sum("gross").alias("gross")))
     lanes = (sellers.select("seller_id", "seller_state").join(per_seller, "seller_id")
              .groupBy("seller_state", "customer_state")
              .agg(F.sum("rows").cast("bigint").alias("item_rows"), F.sum("gross").alias("gross")))
@@ -65,12 +66,17 @@ def freight_share_by_category(products: DataFrame, translation: DataFrame, items
                               orders: DataFrame) -> DataFrame:
     """Per product category over delivered items: item rows, item value,
     freight, and freight as a percentage of item value."""
-    o = orders.where(F.col("order_status") == DELIVERED).select("order_id")
-    per_product = (items.select("order_id", "product_id", "price", "freight_value")
-                   .join(o, "order_id")
+    o = (orders.where(F.col("order_status") == DELIVERED)
+         .groupBy("order_id").agg(F.count(F.lit(1)).alias("copies")))
+    per_pair = (items.groupBy("order_id", "product_id")
+                .agg(F.count(F.lit(1)).alias("rows"), F.sum("price").alias("value"),
+                     F.sum("freight_value").alias("freight")))
+    copies = F.col("copies")
+    per_product = (per_pair.join(o, "order_id")
                    .groupBy("product_id")
-                   .agg(F.count(F.lit(1)).alias("rows"), F.sum("price").alias("value"),
-                        F.sum("freight_value").alias("freight")))
+                   .agg(F.sum(F.col("rows") * copies).alias("rows"),
+                        F.sum(F.col("value") * copies).alias("value"),
+                        F.sum(F.col("freight") * copies).alias("freight")))
     names = (products.where(F.col("product_category_name").isNotNull())
              .select("product_id", "product_category_name")
              .join(translation.select("product_category_name", "product_category_name_english"),
