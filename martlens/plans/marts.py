@@ -191,15 +191,20 @@ def delivery_performance(orders: DataFrame, customers: DataFrame, min_orders: in
     o = orders.where((F.col("order_status") == DELIVERED) & purchase.isNotNull()
                      & delivered.isNotNull() & estimate.isNotNull())
     delay = day_diff(delivered, estimate) if fix_delay_sign else day_diff(estimate, delivered)
-    rows = (o.join(customers.select("customer_id", "customer_state"), "customer_id")
-            .select(month_key(purchase).alias("purchase_month"), "customer_state",
-                    day_diff(delivered, purchase).alias("days"), delay.alias("delay"),
-                    (delivered > estimate).alias("late")))
-    groups = (rows.groupBy("purchase_month", "customer_state")
-              .agg(F.count(F.lit(1)).alias("total_orders"),
+    # Orders are reduced per (customer, month) before the customer join, so a
+    # customer with very many orders joins as one row per month.
+    per_customer = (o.select("customer_id", month_key(purchase).alias("purchase_month"),
+                             day_diff(delivered, purchase).alias("days"), delay.alias("delay"),
+                             (delivered > estimate).alias("late"))
+                    .groupBy("customer_id", "purchase_month")
+                    .agg(F.count(F.lit(1)).alias("rows"), F.sum("days").alias("days"),
+                         F.sum("delay").alias("delay"), F.count_if("late").alias("late")))
+    groups = (per_customer.join(customers.select("customer_id", "customer_state"), "customer_id")
+              .groupBy("purchase_month", "customer_state")
+              .agg(F.sum("rows").alias("total_orders"),
                    F.sum("days").alias("days"),
                    F.sum("delay").alias("delay"),
-                   F.count_if("late").alias("late"))
+                   F.sum("late").alias("late"))
               .where(F.col("total_orders") > min_orders))
     n = F.col("total_orders")
     return (groups
