@@ -32,10 +32,11 @@ def term_total(counts: DataFrame, term: str) -> DataFrame:
 
 
 def write_counts(counts: DataFrame, folder: str) -> None:
-    """Store counts as UTF-8 text lines ``word<TAB>n``.  Tokens never hold a
-    tab, so the line splits back unambiguously, commas and quotes included."""
+    """Store counts as UTF-8 text lines ``word<TAB>n`` in a new folder.
+    Tokens never hold a tab, so a line splits back unambiguously, commas and
+    quotes included."""
     (counts.select(F.concat_ws("\t", "word", F.col("n").cast("string")).alias("value"))
-     .write.mode("overwrite").text(folder))
+     .write.mode("errorifexists").text(folder))
 
 
 def read_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,9 +49,10 @@ def read_counts(spark: SparkSession, folder: str) -> DataFrame:
 def term_total_file_job(spark: SparkSession, text_path: str, counts_folder: str,
                         result_path: str, term: str = "the") -> DataFrame:
     """The whole text job: count the words of text files (read as lines), store
-    the counts as tab-separated text, read them back by glob, and write the
-    term total as one line of text at ``result_path``, replacing an earlier
-    result.  Returns the total read back from the result."""
+    the counts as tab-separated text in the new folder ``counts_folder``, read
+    them back by glob, and write the term total as one line of text at
+    ``result_path``, replacing the result a previous run left there.  Returns
+    the total read back from the result."""
     counts = word_count(spark.read.text(text_path), "value")
     write_counts(counts, counts_folder)
     total = term_total(read_counts(spark, counts_folder), term)
