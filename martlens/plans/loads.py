@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martlens.functions.dates import timestamp_ntz
 from martlens.operators.checks import row_counts
@@ -29,6 +30,8 @@ MART_VIEWS = {
     "product_category_analysis": "category_analysis",
 }
 PREVIEW_ROWS = 10
+# Malformed review records, kept whole as their raw text.
+QUARANTINE = T.StructType([T.StructField("record", T.StringType())])
 
 
 def qualified(database: str, table: str) -> str:
@@ -111,9 +114,7 @@ def load_reviews_with_quarantine(spark: SparkSession, path: str | list[str], dat
     and set malformed ones aside, whole and as raw text, in a quarantine
     table.  Returns how many records went each way (two rows always)."""
     register_tables(spark, database, root)
-    catalog.declare_table(spark, database, "order_reviews_quarantine",
-                          delimited.T.StructType([delimited.T.StructField("record",
-                                                                          delimited.T.StringType())]),
+    catalog.declare_table(spark, database, "order_reviews_quarantine", QUARANTINE,
                           f"{root}/order_reviews_quarantine")
     lines = delimited.raw_lines(spark, path, ORDER_REVIEWS).withColumn(
         "_ok", delimited.well_formed(ORDER_REVIEWS))
