@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlens.session import checkpointed
+
 
 def rank_desc(value: str, nulls_first: bool = False) -> Column:
     """SQL ``RANK() OVER (ORDER BY value DESC)`` for a small group table:
@@ -46,7 +48,8 @@ def global_rank(df: DataFrame, value: str, rank_col: str, descending: bool = Tru
     table, whose size is ``buckets + 2`` rows whatever the data.
     """
     v = F.col(value)
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
+    # Used three times below (cut points, ranges, ranks): computed once.
+    counts = checkpointed(df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows")))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = counts.where(v.isNotNull()).agg(F.percentile_approx(value, probs, 10000).alias("_cuts"))
     # Range index of a value: how many cut points lie before it in rank order.

@@ -179,3 +179,47 @@ def test_seller_rank_is_the_same_both_ways(spark, sf_mid):
     large = marts.seller_performance(t["sellers"], t["order_items"], t["shop_orders"], min_orders=0,
                                      window_rank_limit=0)
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+
+
+def _orders_items(n_orders, state_of=lambda k: "SP", rows_per_order=1):
+    orders, items = [], []
+    for k in range(n_orders):
+        orders.append(order(f"o{k}", f"c{k}", delivered="2023-01-08 00:00:00"))
+        for j in range(rows_per_order):
+            items.append(item(f"o{k}", j + 1, "10.00", "1.00"))
+    return orders, items
+
+
+def test_state_threshold_is_strict(spark):
+    orders, items = _orders_items(50)
+    more, more_items = _orders_items(51)
+    orders += [(f"x{r[0]}",) + r[1:] for r in more]
+    items += [(f"x{r[0]}",) + r[1:] for r in more_items]
+    cust = [(f"c{k}", f"u{k}", "01000", "a", "SP") for k in range(50)]
+    o = spark.createDataFrame([r if r[0].startswith("o") else (r[0], "cx" + r[1][1:]) + r[2:]
+                               for r in orders], SHOP_ORDERS)
+    c = spark.createDataFrame(cust + [(f"cx{k}", f"v{k}", "01000", "b", "RJ") for k in range(51)],
+                              CUSTOMERS)
+    rows = marts.state_ranking(o, c, spark.createDataFrame(items, ORDER_ITEMS)).collect()
+    assert [(r.state, r.total_orders, r.revenue_share_percent) for r in rows] == \
+        [("RJ", 51, Decimal("100.00"))]
+
+
+def test_delivery_and_category_thresholds_are_strict(spark):
+    c = spark.createDataFrame([("c1", "u1", "01000", "x", "SP"), ("c2", "u2", "01000", "x", "RJ")],
+                              CUSTOMERS)
+    ten = [order(f"a{k}", "c1", delivered="2023-01-08 00:00:00") for k in range(10)]
+    eleven = [order(f"b{k}", "c2", delivered="2023-01-08 00:00:00") for k in range(11)]
+    rows = marts.delivery_performance(spark.createDataFrame(ten + eleven, SHOP_ORDERS), c).collect()
+    assert [(r.customer_state, r.total_orders) for r in rows] == [("RJ", 11)]
+    p = spark.createDataFrame([("p1", "ten", None, None, None, None, None, None, None),
+                               ("p2", "eleven", None, None, None, None, None, None, None)], PRODUCTS)
+    t = spark.createDataFrame([], PRODUCT_CATEGORY_TRANSLATION)
+    o = spark.createDataFrame(ten + eleven, SHOP_ORDERS)
+    i = spark.createDataFrame([item(f"a{k}", 1, "1.00", "0.00", product="p1") for k in range(10)]
+                              + [item(f"b{k}", 1, "1.00", "0.00", product="p2") for k in range(11)],
+                              ORDER_ITEMS)
+    rv = spark.createDataFrame([], ORDER_REVIEWS)
+    rows = marts.category_analysis(p, t, i, rv, o).collect()
+    assert [(r.category_name, r.total_orders, r.avg_review_score, r.satisfaction_rank) for r in rows] \
+        == [("eleven", 11, None, 1)]
