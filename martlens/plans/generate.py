@@ -28,26 +28,35 @@ BUCKET_BOUNDS = [("A", 1500), ("B", 3000), ("C", 4500), ("D", 6000), ("E", 7300)
 ROWS_PER_FILE = 2_000_000
 
 
-def _ids(spark: SparkSession, n: int) -> DataFrame:
+def _ids(spark: SparkSession, n: int, start: int = 0) -> DataFrame:
     parts = max(spark.sparkContext.defaultParallelism, -(-n // 1_000_000))
-    return spark.range(0, n, 1, parts)
+    return spark.range(start, start + n, 1, parts)
 
 
 def generate_samples(spark: SparkSession, n: int = SAMPLE_ROWS_N, seed: int = 0,
-                     as_of: dt.datetime = AS_OF) -> DataFrame:
+                     as_of: dt.datetime = AS_OF, start: int = 0, shared_draw: bool = True
+                     ) -> DataFrame:
     """``n`` sample rows from one 32-bit draw ``r`` per row: ``int_col`` =
     r mod 999 + 1; ``dt_col`` = as_of minus floor(r / 1000) seconds;
     ``str_col`` = the first bucket whose bound r / 500000 does not exceed;
-    ``uuid_col`` a random version-4 UUID."""
-    r = F.col("r")
+    ``uuid_col`` a random version-4 UUID.
+
+    Row ids run from ``start``, so consecutive batches of one seed are
+    generated with ``start`` = 0, n, 2n, ... and never repeat a row.  With
+    ``shared_draw=False`` each of the three derived columns takes its own
+    draw, so they are no longer correlated."""
+    ident = F.col("id")
+    draws = {c: uniform_u32(seed, 0 if shared_draw else salt, ident)
+             for c, salt in (("int", 0), ("dt", 1), ("str", 2))}
+    r_int, r_dt, r_str = (F.col(f"r_{c}") for c in ("int", "dt", "str"))
     bucket = F.lit("F")
     for name, bound in reversed(BUCKET_BOUNDS):
-        bucket = F.when(r <= F.lit(bound * 500_000), F.lit(name)).otherwise(bucket)
-    return (_ids(spark, n)
-            .select(F.col("id"), uniform_u32(seed, 0, F.col("id")).alias("r"))
-            .select((r % 999 + 1).cast("bigint").alias("int_col"),
-                    uuid_v4(seed, 10, F.col("id")).alias("uuid_col"),
-                    F.timestamp_add("SECOND", -F.floor(r / 1000), timestamp_ntz(as_of))
+        bucket = F.when(r_str <= F.lit(bound * 500_000), F.lit(name)).otherwise(bucket)
+    return (_ids(spark, n, start)
+            .select(ident, *[d.alias(f"r_{c}") for c, d in draws.items()])
+            .select((r_int % 999 + 1).cast("bigint").alias("int_col"),
+                    uuid_v4(seed, 10, ident).alias("uuid_col"),
+                    F.timestamp_add("SECOND", -F.floor(r_dt / 1000), timestamp_ntz(as_of))
                     .alias("dt_col"),
                     bucket.alias("str_col")))
 

@@ -120,3 +120,17 @@ def test_generators_are_reproducible_and_shaped(spark):
         F.count_if(~F.col("uuid_col").rlike("^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")),
         F.countDistinct("uuid_col"), F.min("int_col"), F.max("int_col")).collect()[0]
     assert tuple(checks) == (0, 300_000, 1, 999)
+
+
+def test_sample_batches_and_independent_draws(spark):
+    shared = generate.generate_samples(spark, 1000, seed=2, start=0)
+    rest = generate.generate_samples(spark, 1000, seed=2, start=1000)
+    both = generate.generate_samples(spark, 2000, seed=2)
+    assert both.exceptAll(shared.unionByName(rest)).count() == 0
+    # One shared draw ties the bucket to the timestamp; separate draws do not.
+    def tied(df):
+        age = (F.unix_timestamp(F.lit("2025-12-31 00:00:00").cast("timestamp"))
+               - F.unix_timestamp(F.col("dt_col").cast("timestamp")))
+        return df.select(F.corr(age, F.ascii("str_col"))).collect()[0][0]
+    assert tied(generate.generate_samples(spark, 20000, seed=3)) > 0.9
+    assert abs(tied(generate.generate_samples(spark, 20000, seed=3, shared_draw=False))) < 0.1
