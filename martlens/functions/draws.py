@@ -39,12 +39,11 @@ def normal(seed: int, salt: int, row_id: Column, mean: float, sd: float) -> Colu
 
 
 def uuid_v4(seed: int, salt: int, row_id: Column) -> Column:
-    """A random version-4 UUID in canonical lower-case form, from 122 hashed
-    bits (version nibble 4, variant bits 10)."""
-    a = F.lower(F.lpad(F.hex(_hash(seed, salt, row_id)), 16, "0"))
-    b = F.lower(F.lpad(F.hex(_hash(seed, salt + 1, row_id)), 16, "0"))
-    variant = F.substring(F.lit("89ab"), (F.pmod(_hash(seed, salt + 2, row_id), F.lit(4)) + 1)
-                          .cast("int"), 1)
-    return F.concat_ws("-", F.substring(a, 1, 8), F.substring(a, 9, 4),
-                       F.concat(F.lit("4"), F.substring(a, 14, 3)),
-                       F.concat(variant, F.substring(b, 2, 3)), F.substring(b, 5, 12))
+    """A random version-4 UUID in canonical lower-case form: the 128 bits of
+    the MD5 digest of (seed, salt, row id), with the version nibble set to 4
+    and the variant bits to 10 (the 17th hex digit mapped onto 8, 9, a, b)."""
+    h = F.md5(F.concat(F.lit(f"{seed}:{salt}:"), row_id.cast("string")))
+    variant = F.translate(F.substring(h, 17, 1), "0123456789abcdef", "89ab89ab89ab89ab")
+    return F.concat(F.substring(h, 1, 8), F.lit("-"), F.substring(h, 9, 4), F.lit("-4"),
+                    F.substring(h, 14, 3), F.lit("-"), variant, F.substring(h, 18, 3),
+                    F.lit("-"), F.substring(h, 21, 12))
