@@ -19,4 +19,4 @@ def tokens(text: Column | str) -> Column:
     """An array of the tokens of ``text``; empty for null or blank text."""
     parts = F.split(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")),
                     SEPARATORS)
-    return F.filter(parts, lambda t: t != "")
+    return F.array_remove(parts, "")
