@@ -22,8 +22,14 @@ def write_sorted(df: DataFrame, path: str, keys: Sequence[str], n_files: int,
                  options: dict[str, str] | None = None, mode: str = "errorifexists") -> str:
     """Write ``df`` to ``path`` as at most ``n_files`` Parquet files, split by
     ranges of ``keys`` and sorted by them inside each file.  ``options`` go to
-    the Parquet writer (codec, encodings, row-group size)."""
-    writer = (df.repartitionByRange(n_files, *keys)
+    the Parquet writer (codec, encodings, row-group size).
+
+    A hash of the whole row follows the keys in the range boundaries, so a
+    single key value held by a large share of the rows is spread over
+    several files instead of one; neighbouring files then share at most
+    that one boundary value."""
+    tie = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tie")
+    writer = (df.repartitionByRange(n_files, *[F.col(k) for k in keys], tie)
               .sortWithinPartitions(*keys)
               .write.mode(mode))
     for key, value in (options or {}).items():

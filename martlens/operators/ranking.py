@@ -8,6 +8,8 @@ use ``global_rank``, which never moves all rows into one partition.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +36,8 @@ def running_total(value: str, order: str) -> Column:
 
 
 def global_rank(df: DataFrame, value: str, rank_col: str, descending: bool = True,
-                nulls_first: bool = False, buckets: int = 64) -> DataFrame:
+                nulls_first: bool = False, buckets: int = 64,
+                values_per_range: int = 1_000_000) -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows whose ``value`` is strictly greater
     (or smaller, ascending); equal values share a rank, gaps follow; nulls share
     one rank placed last (or first).  Equals ``F.rank()`` over an unpartitioned
@@ -45,11 +48,15 @@ def global_rank(df: DataFrame, value: str, rank_col: str, descending: bool = Tru
     quantiles, count rows per range (a ``buckets``-row table), and add to each
     value the rows of all earlier ranges plus the earlier values of its own
     range.  Every step is partitioned; the only broadcast is the per-range
-    table, whose size is ``buckets + 2`` rows whatever the data.
+    table, whose size is ``buckets + 2`` rows, and ``buckets`` grows with
+    the distinct values so that no range holds more than about
+    ``values_per_range`` of them.
     """
     v = F.col(value)
     # Used three times below (cut points, ranges, ranks): computed once.
     counts = checkpointed(df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows")))
+    # Enough ranges that none holds more than about values_per_range values.
+    buckets = max(buckets, math.ceil(counts.count() / values_per_range))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = counts.where(v.isNotNull()).agg(F.percentile_approx(value, probs, 10000).alias("_cuts"))
     # Range index of a value: how many cut points lie before it in rank order.

@@ -134,3 +134,17 @@ def test_sample_batches_and_independent_draws(spark):
         return df.select(F.corr(age, F.ascii("str_col"))).collect()[0][0]
     assert tied(generate.generate_samples(spark, 20000, seed=3)) > 0.9
     assert abs(tied(generate.generate_samples(spark, 20000, seed=3, shared_draw=False))) < 0.1
+
+
+def test_write_sorted_spreads_a_hot_key(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    rows = [(5, i) for i in range(3000)] + [(k, k) for k in range(100)]
+    df = spark.createDataFrame(rows, "k int, v long")
+    path = write_sorted(df, f"{root}/t", ["k"], 4)
+    files = [os.path.join(path, f) for f in os.listdir(path) if f.endswith(".parquet")]
+    holding = [f for f in files if 5 in pq.read_table(f).column("k").to_pylist()]
+    assert len(holding) >= 2
+    assert spark.read.parquet(path).exceptAll(df).count() == 0
+    for f in files:
+        ks = pq.read_table(f).column("k").to_pylist()
+        assert ks == sorted(ks)
