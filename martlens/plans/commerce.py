@@ -123,10 +123,12 @@ def customer_locations(customers: DataFrame, geolocation: DataFrame) -> DataFram
 def orders_per_person(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """How many people placed one, two or more orders, a person being a
     ``customer_unique_id`` behind possibly several customer ids."""
-    pairs = (orders.where(F.col("order_id").isNotNull()).select("order_id", "customer_id")
-             .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
-             .where(F.col("customer_unique_id").isNotNull())
-             .select("customer_unique_id", "order_id").distinct())
+    # Copies of an order or customer row cannot change a distinct count, so
+    # both sides drop them (map-side) before the join.
+    o = orders.where(F.col("order_id").isNotNull()).select("order_id", "customer_id").distinct()
+    c = (customers.where(F.col("customer_unique_id").isNotNull())
+         .select("customer_id", "customer_unique_id").distinct())
+    pairs = o.join(c, "customer_id").select("customer_unique_id", "order_id").distinct()
     per_person = pairs.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("n_orders"))
     return (per_person.groupBy("n_orders").agg(F.count(F.lit(1)).alias("persons"))
             .select(F.col("n_orders").cast("bigint"), F.col("persons").cast("bigint")))
@@ -136,8 +138,11 @@ def approx_state_unique_customers(orders: DataFrame, customers: DataFrame,
                                   rsd: float = 0.01) -> DataFrame:
     """Delivered orders per state (exact) and an estimate of distinct customers
     (HyperLogLog++ with relative standard deviation ``rsd``)."""
-    rows = (orders.where(F.col("order_status") == "delivered").select("order_id", "customer_id")
-            .join(customers.select("customer_id", "customer_unique_id", "customer_state"),
+    # Both counts are distinct counts, so copies of order or customer rows
+    # are dropped (map-side) before the join.
+    rows = (orders.where(F.col("order_status") == "delivered")
+            .select("order_id", "customer_id").distinct()
+            .join(customers.select("customer_id", "customer_unique_id", "customer_state").distinct(),
                   "customer_id"))
     return (rows.groupBy(F.col("customer_state").alias("state"))
             .agg(F.countDistinct("order_id").cast("bigint").alias("delivered_orders"),
