@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from martlens.plans import (cohorts, cohorts_sql, commerce, commerce_sql, insights, insights_sql,
-                            query_log, text, text_sql)
+                            layouts, layouts_sql, query_log, text, text_sql)
 from martlens.schemas import PERSONS
 from tests.conftest import assert_same_rows, duckdb_rows, spark_rows
 
@@ -155,3 +155,16 @@ INSIGHTS = [
 def test_insight_matches_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(spark_rows(job(spark, data_dir)), duckdb_rows(sql, data_dir, TABLES))
+
+
+LAYOUT_CASES = [
+    (layouts.persons_sorted_write_job, layouts_sql.PERSONS_COPY_SQL),
+    (layouts.persons_recluster_job, layouts_sql.PERSONS_COPY_SQL),
+    (layouts.persons_recompress_job, layouts_sql.PERSONS_COPY_SQL),
+    (layouts.cohorts_on_layouts_job, layouts_sql.COHORTS_ON_LAYOUTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", LAYOUT_CASES, ids=[c[0].__name__ for c in LAYOUT_CASES])
+def test_layout_job_matches_sql(spark, sf_mid, job, sql):
+    assert_same_rows(spark_rows(job(spark, sf_mid)), duckdb_rows(sql, sf_mid, TABLES))
