@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from martlens.plans import (cohorts, cohorts_sql, commerce, commerce_sql, insights, insights_sql,
-                            layouts, layouts_sql, query_log, text, text_sql)
+                            layouts, layouts_sql, query_log, query_log_sql, text, text_sql)
 from martlens.schemas import PERSONS
 from tests.conftest import assert_same_rows, duckdb_rows, spark_rows
 
@@ -168,3 +168,15 @@ LAYOUT_CASES = [
 @pytest.mark.parametrize("job,sql", LAYOUT_CASES, ids=[c[0].__name__ for c in LAYOUT_CASES])
 def test_layout_job_matches_sql(spark, sf_mid, job, sql):
     assert_same_rows(spark_rows(job(spark, sf_mid)), duckdb_rows(sql, sf_mid, TABLES))
+
+
+LOG_CASES = [
+    (query_log.recent_queries_job, query_log_sql.RECENT_QUERIES_SQL),
+    (query_log.recent_queries_matching_job, query_log_sql.RECENT_QUERIES_MATCHING_SQL),
+    (query_log.query_timing_summary_job, query_log_sql.QUERY_TIMING_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", LOG_CASES, ids=[c[0].__name__ for c in LOG_CASES])
+def test_query_log_report_matches_sql(spark, sf_mid, job, sql):
+    assert_same_rows(spark_rows(job(spark, sf_mid)), duckdb_rows(sql, sf_mid, TABLES))
