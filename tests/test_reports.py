@@ -10,7 +10,8 @@ from decimal import Decimal
 import pytest
 
 from martlens.plans import (cohorts, cohorts_sql, commerce, commerce_sql, insights, insights_sql,
-                            layouts, layouts_sql, query_log, query_log_sql, text, text_sql)
+                            layouts, layouts_sql, loads, loads_sql, query_log, query_log_sql, text,
+                            text_sql)
 from martlens.schemas import PERSONS
 from tests.conftest import assert_same_rows, duckdb_rows, spark_rows
 
@@ -180,3 +181,8 @@ LOG_CASES = [
 @pytest.mark.parametrize("job,sql", LOG_CASES, ids=[c[0].__name__ for c in LOG_CASES])
 def test_query_log_report_matches_sql(spark, sf_mid, job, sql):
     assert_same_rows(spark_rows(job(spark, sf_mid)), duckdb_rows(sql, sf_mid, TABLES))
+
+
+def test_declared_columns_match_stored_tables(spark, sf_mid):
+    assert_same_rows(spark_rows(loads.register_tables_job(spark, sf_mid)),
+                     duckdb_rows(loads_sql.REGISTER_TABLES_SQL, sf_mid, TABLES))
