@@ -23,8 +23,10 @@ def review_response_times(reviews: DataFrame) -> DataFrame:
     """Per review score: review rows, mean hours from a review's creation to its
     answer, and the share answered within a day (exact, half-up).  Rows with
     either time missing count as reviews but not in the timing figures."""
-    seconds = (F.unix_timestamp(F.col("review_answer_timestamp").cast("timestamp"))
-               - F.unix_timestamp(F.col("review_creation_date").cast("timestamp")))
+    # Zone-less difference: unaffected by the session time zone and its
+    # daylight-saving shifts.
+    seconds = F.timestamp_diff("SECOND", F.col("review_creation_date"),
+                               F.col("review_answer_timestamp"))
     timed = F.col("s").isNotNull()
     return (reviews.select("review_score", seconds.alias("s"))
             .groupBy("review_score")
