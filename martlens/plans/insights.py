@@ -8,7 +8,7 @@ key before their dimension joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlens.functions.dates import month_key
@@ -113,6 +113,39 @@ def monthly_new_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
             .orderBy("month"))
 
 
+def installment_mix_by_state(payments: DataFrame, orders: DataFrame, customers: DataFrame
+                             ) -> DataFrame:
+    """Per customer state and instalment count, over payments of delivered
+    orders: payment rows, value paid, and that value's share of the state's
+    value.  Payments are reduced per (order, instalments) and then per
+    (customer, instalments) before the customer join; repeated order and
+    customer rows multiply, as in the raw join.  The share window runs over
+    one state's instalment counts, a small bounded set."""
+    o = (orders.where(F.col("order_status") == DELIVERED)
+         .groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("copies")))
+    per_order = (payments.groupBy("order_id", "payment_installments")
+                 .agg(F.count(F.lit(1)).alias("rows"), F.sum("payment_value").alias("value")))
+    copies = F.col("copies")
+    per_customer = (per_order.join(o, "order_id")
+                    .groupBy("customer_id", "payment_installments")
+                    .agg(F.sum(F.col("rows") * copies).alias("rows"),
+                         F.sum(F.col("value") * copies).alias("value")))
+    groups = (per_customer.join(customers.select("customer_id", "customer_state"), "customer_id")
+              .groupBy("customer_state", "payment_installments")
+              .agg(F.sum("rows").cast("bigint").alias("payments"), F.sum("value").alias("value")))
+    state_total = F.sum("value").over(Window.partitionBy("customer_state"))
+    return (groups.select("customer_state", "payment_installments", "payments",
+                          money("value").alias("total_value"),
+                          percent_of("value", state_total).alias("state_value_share_percent"))
+            .orderBy(F.col("customer_state").asc_nulls_last(),
+                     F.col("payment_installments").asc_nulls_last()))
+
+
+def installment_mix_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir, "order_payments", "shop_orders", "customers")
+    return installment_mix_by_state(t["order_payments"], t["shop_orders"], t["customers"])
+
+
 def review_response_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_response_times(read_tables(spark, data_dir, "order_reviews")["order_reviews"])
 

@@ -65,3 +65,22 @@ SELECT month, CAST(count(*) AS BIGINT) AS buyers,
 FROM pm JOIN f USING (person)
 GROUP BY month ORDER BY month
 """
+
+INSTALLMENT_MIX_BY_STATE_SQL = f"""
+WITH g AS (
+  SELECT c.customer_state, p.payment_installments, count(*) AS n, sum(p.payment_value) AS value
+  FROM order_payments p
+  JOIN shop_orders o ON p.order_id = o.order_id
+  JOIN customers c ON o.customer_id = c.customer_id
+  WHERE o.order_status = 'delivered'
+  GROUP BY c.customer_state, p.payment_installments
+), t AS (
+  SELECT *, {cents('value')} AS vc,
+         sum({cents('value')}) OVER (PARTITION BY customer_state) AS tc
+  FROM g
+)
+SELECT customer_state, payment_installments, CAST(n AS BIGINT) AS payments,
+       CAST(value AS DECIMAL(38,2)) AS total_value,
+       {half_up('10000 * vc', 'tc', 2)} AS state_value_share_percent
+FROM t ORDER BY customer_state NULLS LAST, payment_installments NULLS LAST
+"""

@@ -148,6 +148,7 @@ INSIGHTS = [
     (insights.seller_state_flows_job, insights_sql.SELLER_STATE_FLOWS_SQL),
     (insights.freight_share_by_category_job, insights_sql.FREIGHT_SHARE_BY_CATEGORY_SQL),
     (insights.monthly_new_customers_job, insights_sql.MONTHLY_NEW_CUSTOMERS_SQL),
+    (insights.installment_mix_by_state_job, insights_sql.INSTALLMENT_MIX_BY_STATE_SQL),
 ]
 
 
