@@ -73,20 +73,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = checkpointed(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                          .where("a > b").distinct())
+    state = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = (both.join(low, "a").where("b > a")
-                 .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = (large.join(low, "a").select(F.explode(F.array(
-            F.struct(F.col("a"), F.col("low").alias("b")),
-            F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
-            .select("e.*").where("a > b").distinct())
-        small = checkpointed(small)
-        changed = small.exceptAll(edges).limit(1).count() + edges.exceptAll(small).limit(1).count()
-        edges = small
-        if not changed:
+        edges = checkpointed(
+            large.join(low, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+            .union(low).distinct())
+        before, state = state, edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
             return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
                     .union(edges.select(F.col("b").alias("node"), F.col("b").alias("component"))
                            .distinct()))

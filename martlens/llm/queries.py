@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.llm import (language_id, likelihood, near_vectors, packing, piece_codec, quality,
-                          secret_scan, top_k)
+from martlens.llm import (language_id, likelihood, near_texts, near_vectors, packing, piece_codec,
+                          quality, secret_scan, top_k)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,8 @@ def top_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate vectors of equal label."""
     return near_vectors.near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def near_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate documents."""
+    return near_texts.near_texts(_table(spark, data_dir, "documents"))
