@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlens.llm import (language_id, likelihood, near_texts, near_vectors, packing, piece_codec,
-                          quality, secret_scan, top_k)
+                          quality, repeats, secret_scan, top_k)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,9 @@ def near_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate documents."""
     return near_texts.near_texts(_table(spark, data_dir, "documents"))
+
+
+def repeats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing passages of 100 bytes that occur earlier leaves of every document."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeats.repeat_report(docs).drop("text")
