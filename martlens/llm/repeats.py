@@ -152,8 +152,8 @@ def repeated_passages(docs: DataFrame, length: int = 100, buckets: int | None =
         for batch in batches:
             key, doc, start, n, data = [], [], [], [], []
             for name, text, runs in zip(*(batch.column(c).to_pylist() for c in range(3))):
-                raw = text.encode("utf-8", "replace")
-                for r in runs:
+                raw = (text or "").encode("utf-8", "replace")
+                for r in runs or []:
                     key.append(r["key"])
                     doc.append(name)
                     start.append(r["start"])
@@ -184,7 +184,8 @@ def repeated_passages(docs: DataFrame, length: int = 100, buckets: int | None =
         at, to = start[order][run[first]] + within[first], start[order][run[last]] + within[last]
         return pa.table({"doc": doc[order][run[first]], "start": at, "stop": to + length})
 
-    return (docs.select("doc_id", "text").join(runs, F.col("doc_id") == F.col("doc"))
+    # A left join, like the one that applies the result, so that Spark shuffles the texts once.
+    return (docs.select("doc_id", "text").join(runs, F.col("doc_id") == F.col("doc"), "left")
             .select("doc_id", "text", "runs")
             .mapInArrow(fetch, "bucket int, doc binary, start binary, n binary, data binary")
             .groupBy("bucket").applyInArrow(compare, "doc bigint, start bigint, stop bigint"))
