@@ -8,12 +8,11 @@ use ``global_rank``, which never moves all rows into one partition.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlens.session import checkpointed
+# Ranges of global_rank for each unit of the natural logarithm.
+RANGES_PER_UNIT = 1000
 
 
 def rank_desc(value: str, nulls_first: bool = False) -> Column:
@@ -36,40 +35,27 @@ def running_total(value: str, order: str) -> Column:
 
 
 def global_rank(df: DataFrame, value: str, rank_col: str, descending: bool = True,
-                nulls_first: bool = False, buckets: int = 64,
-                values_per_range: int = 1_000_000) -> DataFrame:
-    """Add ``rank_col`` = 1 + number of rows whose ``value`` is strictly greater
+                nulls_first: bool = False) -> DataFrame:
+    """Add ``rank_col`` = 1 + number of rows whose numeric ``value`` is strictly greater
     (or smaller, ascending); equal values share a rank, gaps follow; nulls share
     one rank placed last (or first).  Equals ``F.rank()`` over an unpartitioned
-    window, computed without one.
+    window, computed without one, and lazily.
 
     Plan: count rows per distinct value (so a value held by a third of all rows
-    becomes one row), cut the distinct values into ranges at approximate
-    quantiles, count rows per range (a ``buckets``-row table), and add to each
-    value the rows of all earlier ranges plus the earlier values of its own
-    range.  Every step is partitioned; the only broadcast is the per-range
-    table, whose size is ``buckets + 2`` rows, and ``buckets`` grows with
-    the distinct values so that no range holds more than about
-    ``values_per_range`` of them.
+    becomes one row), put the values into ranges by sign and magnitude, count
+    rows per range, and add to each value the rows of all earlier ranges plus
+    the earlier values of its own range.  A range follows from the value alone,
+    in steps of about a thousandth, so there are at most some tens of thousands
+    of them, however many rows there are.
     """
     v = F.col(value)
-    # Used three times below (cut points, ranges, ranks): computed once.
-    counts = checkpointed(df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows")))
-    # Enough ranges that none holds more than about values_per_range values.
-    buckets = max(buckets, math.ceil(counts.count() / values_per_range))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = counts.where(v.isNotNull()).agg(F.percentile_approx(value, probs, 10000).alias("_cuts"))
-    # Range index of a value: how many cut points lie before it in rank order.
-    if descending:
-        before = F.size(F.filter("_cuts", lambda c: c > v))
-    else:
-        before = F.size(F.filter("_cuts", lambda c: c < v))
-    null_range = F.lit(-1) if nulls_first else F.lit(buckets + 1)
-    ranged = (counts.withColumn("_cuts", cuts.select("_cuts").scalar())
-              .withColumn("_range", F.when(v.isNull(), null_range).otherwise(before))
-              .drop("_cuts"))
-    per_range = ranged.groupBy("_range").agg(F.sum("_rows").alias("_range_rows"))
-    offsets = per_range.select(
+    number = v.cast("double")
+    magnitude = F.signum(number) * F.floor(F.log1p(F.abs(number)) * RANGES_PER_UNIT)
+    direction = -1 if descending else 1
+    edge = F.lit(float("-inf") if nulls_first else float("inf"))
+    ranged = (df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
+              .withColumn("_range", F.coalesce(magnitude * direction, edge)))
+    offsets = ranged.groupBy("_range").agg(F.sum("_rows").alias("_range_rows")).select(
         "_range",
         F.coalesce(F.sum("_range_rows").over(
             Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
@@ -78,7 +64,7 @@ def global_rank(df: DataFrame, value: str, rank_col: str, descending: bool = Tru
     within = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     ranked = (ranged
               .withColumn("_earlier", F.coalesce(F.sum("_rows").over(within), F.lit(0)))
-              .join(F.broadcast(offsets), "_range")
+              .join(offsets, "_range")
               .select(v.alias("_value"),
                       (F.lit(1) + F.col("_offset") + F.col("_earlier")).cast("int").alias(rank_col)))
     return (df.join(ranked, v.eqNullSafe(F.col("_value")), "inner").drop("_value"))

@@ -144,10 +144,16 @@ def approx_state_unique_customers(orders: DataFrame, customers: DataFrame,
             .select("order_id", "customer_id").distinct()
             .join(customers.select("customer_id", "customer_unique_id", "customer_state").distinct(),
                   "customer_id"))
-    return (rows.groupBy(F.col("customer_state").alias("state"))
-            .agg(F.countDistinct("order_id").cast("bigint").alias("delivered_orders"),
-                 F.approx_count_distinct("customer_unique_id", rsd).cast("double")
-                 .alias("approx_unique_customers")))
+    # Aggregated apart: one aggregation of an exact distinct count and a sketch
+    # would build a sketch for every order.
+    rows = rows.withColumn("state", F.coalesce("customer_state", F.lit("")))
+    known = F.first("customer_state").alias("customer_state")
+    exact = rows.groupBy("state").agg(F.countDistinct("order_id").alias("delivered_orders"))
+    estimate = rows.groupBy("state").agg(
+        known, F.approx_count_distinct("customer_unique_id", rsd).alias("approx_unique_customers"))
+    return (exact.join(estimate, "state")
+            .select(F.col("customer_state").alias("state"), F.col("delivered_orders").cast("bigint"),
+                    F.col("approx_unique_customers").cast("double")))
 
 
 def approx_delivery_days_quantiles(orders: DataFrame, customers: DataFrame,

@@ -45,16 +45,15 @@ def seller_state_flows(items: DataFrame, orders: DataFrame, customers: DataFrame
                        sellers: DataFrame) -> DataFrame:
     """Delivered item rows and gross value per (seller state, customer state)
     lane, with each lane's share of all gross value.  Items are reduced per
-    (order, seller) before the order join and per (seller, customer state)
-    before the seller join, so a hot order or seller joins as a few rows."""
+    (seller, customer state) before the seller join, so a hot seller joins as
+    a few rows."""
     o = orders.where(F.col("order_status") == DELIVERED).select("order_id", "customer_id")
     c = customers.select("customer_id", "customer_state")
-    per_pair = (items.groupBy("order_id", "seller_id")
-                .agg(F.count(F.lit(1)).alias("rows"),
-                     F.sum(F.col("price") + F.col("freight_value")).alias("gross")))
-    per_seller = (per_pair.join(o, "order_id").join(c, "customer_id")
+    gross = F.col("price") + F.col("freight_value")
+    per_seller = (items.select("order_id", "seller_id", gross.alias("gross"))
+                  .join(o, "order_id").join(c, "customer_id")
                   .groupBy("seller_id", "customer_state")
-                  .agg(F.sum("rows").alias("rows"), F.sum("gross").alias("gross")))
+                  .agg(F.count(F.lit(1)).alias("rows"), F.sum("gross").alias("gross")))
     lanes = (sellers.select("seller_id", "seller_state").join(per_seller, "seller_id")
              .groupBy("seller_state", "customer_state")
              .agg(F.sum("rows").cast("bigint").alias("item_rows"), F.sum("gross").alias("gross")))
@@ -70,15 +69,12 @@ def freight_share_by_category(products: DataFrame, translation: DataFrame, items
     freight, and freight as a percentage of item value."""
     o = (orders.where(F.col("order_status") == DELIVERED)
          .groupBy("order_id").agg(F.count(F.lit(1)).alias("copies")))
-    per_pair = (items.groupBy("order_id", "product_id")
-                .agg(F.count(F.lit(1)).alias("rows"), F.sum("price").alias("value"),
-                     F.sum("freight_value").alias("freight")))
     copies = F.col("copies")
-    per_product = (per_pair.join(o, "order_id")
+    per_product = (items.select("order_id", "product_id", "price", "freight_value").join(o, "order_id")
                    .groupBy("product_id")
-                   .agg(F.sum(F.col("rows") * copies).alias("rows"),
-                        F.sum(F.col("value") * copies).alias("value"),
-                        F.sum(F.col("freight") * copies).alias("freight")))
+                   .agg(F.sum(copies).alias("rows"),
+                        F.sum(F.col("price") * copies).alias("value"),
+                        F.sum(F.col("freight_value") * copies).alias("freight")))
     names = (products.where(F.col("product_category_name").isNotNull())
              .select("product_id", "product_category_name")
              .join(translation.select("product_category_name", "product_category_name_english"),
@@ -103,8 +99,8 @@ def monthly_new_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
                      .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
                      .where(F.col("customer_unique_id").isNotNull())
                      .select("customer_unique_id", "month").distinct())
-    first = person_months.groupBy("customer_unique_id").agg(F.min("month").alias("first_month"))
-    return (person_months.join(first, "customer_unique_id")
+    first = F.min("month").over(Window.partitionBy("customer_unique_id"))
+    return (person_months.withColumn("first_month", first)
             .groupBy("month")
             .agg(F.count(F.lit(1)).cast("bigint").alias("buyers"),
                  F.count_if(F.col("month") == F.col("first_month")).cast("bigint")
@@ -165,3 +161,31 @@ def freight_share_by_category_job(spark: SparkSession, data_dir: str) -> DataFra
 def monthly_new_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir, "shop_orders", "customers")
     return monthly_new_customers(t["shop_orders"], t["customers"])
+
+
+def repeat_purchase_interval(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer state: people with two or more orders, and the median and mean over
+    them of each person's median days between consecutive orders.  Copies of an order row
+    count once.  A person belongs to the state of their latest order, the first in
+    alphabetical order if several share that time."""
+    person = Window.partitionBy("customer_unique_id").orderBy("time", "order_id")
+    latest = F.max(F.struct("time")).alias("latest")
+    placed = (orders.select("order_id", "customer_id", F.col("order_purchase_timestamp").alias("time"))
+              .distinct()
+              .join(customers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id")
+              .withColumn("days", F.date_diff("time", F.lag("time").over(person))))
+    states = F.collect_set(F.struct("time", "customer_state"))
+    people = (placed.groupBy("customer_unique_id")
+              .agg(F.count(F.lit(1)).alias("n"), F.median("days").alias("days"), latest,
+                   states.alias("states")).where("n > 1")
+              .select("days", F.array_min(F.transform(
+                  F.filter("states", lambda s: s["time"] == F.col("latest.time")),
+                  lambda s: s["customer_state"])).alias("customer_state")))
+    return people.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("repeat_customers"), F.median("days").alias("median_interval_days"),
+        F.avg("days").alias("mean_interval_days"))
+
+
+def repeat_purchase_interval_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir, "shop_orders", "customers")
+    return repeat_purchase_interval(t["shop_orders"], t["customers"])

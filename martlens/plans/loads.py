@@ -16,19 +16,11 @@ from pyspark.sql import types as T
 
 from martlens.functions.dates import timestamp_ntz
 from martlens.operators.checks import row_counts
-from martlens.plans import marts
+from martlens.plans.mart_views import MART_VIEWS
 from martlens.schemas import MARKETPLACE, ORDER_REVIEWS, PERSONS
 from martlens.session import shared_root
 from martlens.sources import catalog, delimited
 
-# View names of the five marts, as the reporting layer knows them.
-MART_VIEWS = {
-    "sales_monthly_analysis": "monthly_sales",
-    "state_sales_ranking": "state_ranking",
-    "seller_performance_analysis": "seller_performance",
-    "delivery_performance": "delivery_performance",
-    "product_category_analysis": "category_analysis",
-}
 PREVIEW_ROWS = 10
 # Malformed review records, kept whole as their raw text.
 QUARANTINE = T.StructType([T.StructField("record", T.StringType())])
@@ -70,37 +62,25 @@ def catalog_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
 
 
 def publish_marts(spark: SparkSession, database: str) -> dict[str, DataFrame]:
-    """Publish the five marts, with default thresholds, as named views over
-    the catalog tables; each view is recomputed from the tables on every read."""
-    t = catalog_tables(spark, database)
-    frames = {
-        "sales_monthly_analysis": marts.monthly_sales(t["shop_orders"], t["order_items"]),
-        "state_sales_ranking": marts.state_ranking(t["shop_orders"], t["customers"],
-                                                   t["order_items"]),
-        "seller_performance_analysis": marts.seller_performance(t["sellers"], t["order_items"],
-                                                                t["shop_orders"]),
-        "delivery_performance": marts.delivery_performance(t["shop_orders"], t["customers"]),
-        "product_category_analysis": marts.category_analysis(
-            t["products"], t["product_category_translation"], t["order_items"],
-            t["order_reviews"], t["shop_orders"]),
-    }
-    for name, df in frames.items():
-        catalog.publish_view(df, name)
-    return {name: spark.table(name) for name in frames}
+    """Publish the five marts, with default thresholds, as permanent views of the database;
+    each view is recomputed from its tables on every read, in any session."""
+    for name, sql in MART_VIEWS.items():
+        catalog.create_view(spark, database, name, sql)
+    return {name: spark.table(qualified(database, name)) for name in MART_VIEWS}
 
 
 def build_marts(spark: SparkSession, files: dict[str, str], database: str, root: str
                 ) -> DataFrame:
-    """The whole reporting job: load the CSV files, publish the five mart
-    views, preview ten rows of each in its order, and report each view's row
-    count (0 for a mart with no kept group)."""
+    """The whole reporting job: load the CSV files, publish the five mart views, show the
+    first ten rows of each, and report each view's row count (0 for a mart with no kept
+    group)."""
     load_csv_tables(spark, files, database, root)
     views = publish_marts(spark, database)
     for view in views.values():
-        view.take(PREVIEW_ROWS)
+        view.show(PREVIEW_ROWS)
     return reduce(DataFrame.unionByName, [
-        spark.table(name).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-        .select(F.lit(name).alias("view_name"), "row_count") for name in views])
+        view.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        .select(F.lit(name).alias("view_name"), "row_count") for name, view in views.items()])
 
 
 def read_reviews_raw(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -116,7 +96,7 @@ def load_reviews_with_quarantine(spark: SparkSession, path: str | list[str], dat
     register_tables(spark, database, root)
     catalog.declare_table(spark, database, "order_reviews_quarantine", QUARANTINE,
                           f"{root}/order_reviews_quarantine")
-    lines = delimited.raw_lines(spark, path, ORDER_REVIEWS).withColumn(
+    lines = delimited.raw_lines(spark, path).withColumn(
         "_ok", delimited.well_formed(ORDER_REVIEWS))
     shared_root(spark)
     lines = lines.checkpoint()

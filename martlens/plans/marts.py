@@ -22,7 +22,7 @@ seller/product dimension, leaving one row per key to join.  Repeated order
 rows are carried as a ``copies`` multiplier, which keeps every sum equal to
 that of the raw join.  Group tables for months, states and categories are
 small and bounded and use ordinary windows; the seller table grows with the
-data and is ranked with ``global_rank`` once it is large.
+data and is ranked with ``global_rank``.
 """
 
 from __future__ import annotations
@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 from martlens.functions.dates import day_diff, month_key
 from martlens.functions.exact import half_up_ratio, money, percent_of
 from martlens.operators.ranking import global_rank, rank_desc, running_total, total_over_all
-from martlens.session import checkpointed
 from martlens.sources.tables import read_tables
 
 DELIVERED = "delivered"
@@ -108,39 +107,33 @@ def state_ranking(orders: DataFrame, customers: DataFrame, items: DataFrame,
 
 
 def seller_performance(sellers: DataFrame, items: DataFrame, orders: DataFrame,
-                       min_orders: int = 5, statuses: tuple[str, ...] = ("delivered", "shipped"),
-                       window_rank_limit: int = 100_000) -> DataFrame:
+                       min_orders: int = 5, statuses: tuple[str, ...] = ("delivered", "shipped")) -> DataFrame:
     """Per-seller orders, items, sales, freight, sales rank and market share.
 
     Item rows of delivered or shipped orders, grouped by seller id, city and
     state; sellers with more than ``min_orders`` distinct orders are kept.
     Sales are the sum of ``price`` without freight.
 
-    Items are first reduced per (order, seller) and joined to one row per
-    order, so the distinct order count becomes a plain count and a hot seller
-    or order is combined map-side; the per-seller result then joins the
+    Items join one row per order and are then counted per (order, seller), which
+    needs no further shuffle, so the distinct order count becomes a plain count
+    and a hot seller is combined map-side; the per-seller result then joins the
     seller rows, where a seller row stored twice doubles the sums, exactly as
-    joining the raw rows would.  Sellers are ranked with one window while
-    there are at most ``window_rank_limit`` of them, else with
-    ``global_rank``.
+    joining the raw rows would.
     """
     # One row per order, carrying how many stored rows it has (copies of an
     # order multiply its items, as a join of the raw rows would).
     o = (orders.where(F.col("order_status").isin(*statuses))
          .groupBy("order_id").agg(F.count(F.lit(1)).alias("copies")))
-    per_pair = (items.groupBy("order_id", "seller_id")
-                .agg(F.count("order_item_id").alias("items"),
-                     F.sum("price").alias("sales"),
-                     F.count("price").alias("priced"),
-                     F.sum("freight_value").alias("freight")))
     m = F.col("copies")
-    per_seller = (per_pair.join(o, "order_id")
-                  .groupBy("seller_id")
-                  .agg(F.count(F.lit(1)).alias("orders"),
-                       F.sum(F.col("items") * m).alias("items"),
-                       F.sum(F.col("sales") * m).alias("sales"),
-                       F.sum(F.col("priced") * m).alias("priced"),
-                       F.sum(F.col("freight") * m).alias("freight")))
+    per_pair = (items.join(o, "order_id").groupBy("order_id", "seller_id")
+                .agg(F.sum(F.when(F.col("order_item_id").isNotNull(), m).otherwise(0)).alias("items"),
+                     F.sum(F.col("price") * m).alias("sales"),
+                     F.sum(F.when(F.col("price").isNotNull(), m).otherwise(0)).alias("priced"),
+                     F.sum(F.col("freight_value") * m).alias("freight")))
+    per_seller = (per_pair.groupBy("seller_id")
+                  .agg(F.count(F.lit(1)).alias("orders"), F.sum("items").alias("items"),
+                       F.sum("sales").alias("sales"), F.sum("priced").alias("priced"),
+                       F.sum("freight").alias("freight")))
     groups = (sellers.select("seller_id", "seller_city", "seller_state")
               .join(per_seller, "seller_id")
               .groupBy("seller_id", "seller_city", "seller_state")
@@ -150,16 +143,8 @@ def seller_performance(sellers: DataFrame, items: DataFrame, orders: DataFrame,
                    F.sum("priced").alias("priced"),
                    F.sum("freight").alias("freight"))
               .where(F.col("orders_handled") > min_orders))
-    # One row per seller, used by the share, the rank and the output:
-    # computed once instead of once per use.
-    groups = checkpointed(groups)
     all_sales = groups.select(F.sum("sales")).scalar()
-    # A seller table of proven small size is ranked in one window; a large
-    # one by the distributed rank, which never gathers it in one task.
-    if groups.count() <= window_rank_limit:
-        ranked = groups.withColumn("sales_rank", rank_desc("sales"))
-    else:
-        ranked = global_rank(groups, "sales", "sales_rank")
+    ranked = global_rank(groups, "sales", "sales_rank")
     return (ranked
             .select(
                 "seller_id", "seller_city", "seller_state",
@@ -191,20 +176,13 @@ def delivery_performance(orders: DataFrame, customers: DataFrame, min_orders: in
     o = orders.where((F.col("order_status") == DELIVERED) & purchase.isNotNull()
                      & delivered.isNotNull() & estimate.isNotNull())
     delay = day_diff(delivered, estimate) if fix_delay_sign else day_diff(estimate, delivered)
-    # Orders are reduced per (customer, month) before the customer join, so a
-    # customer with very many orders joins as one row per month.
-    per_customer = (o.select("customer_id", month_key(purchase).alias("purchase_month"),
-                             day_diff(delivered, purchase).alias("days"), delay.alias("delay"),
-                             (delivered > estimate).alias("late"))
-                    .groupBy("customer_id", "purchase_month")
-                    .agg(F.count(F.lit(1)).alias("rows"), F.sum("days").alias("days"),
-                         F.sum("delay").alias("delay"), F.count_if("late").alias("late")))
-    groups = (per_customer.join(customers.select("customer_id", "customer_state"), "customer_id")
+    rows = o.select("customer_id", month_key(purchase).alias("purchase_month"),
+                    day_diff(delivered, purchase).alias("days"), delay.alias("delay"),
+                    (delivered > estimate).alias("late"))
+    groups = (rows.join(customers.select("customer_id", "customer_state"), "customer_id")
               .groupBy("purchase_month", "customer_state")
-              .agg(F.sum("rows").alias("total_orders"),
-                   F.sum("days").alias("days"),
-                   F.sum("delay").alias("delay"),
-                   F.sum("late").alias("late"))
+              .agg(F.count(F.lit(1)).alias("total_orders"), F.sum("days").alias("days"),
+                   F.sum("delay").alias("delay"), F.count_if("late").alias("late"))
               .where(F.col("total_orders") > min_orders))
     n = F.col("total_orders")
     return (groups
@@ -235,10 +213,9 @@ def category_analysis(products: DataFrame, translation: DataFrame, items: DataFr
     with more than ``min_rows`` joined rows are kept.  ``satisfaction_rank``
     puts categories without any score last, or first with ``nulls_first``.
 
-    Items are reduced per (order, product) and reviews per order before the
-    order-level joins, which then match one row per order on each side; the
-    review fan-out is applied as a multiplier instead of as joined rows.  The
-    result is reduced per ``product_id`` before the (skewed) product join, so
+    Orders and reviews are reduced to one row per order before they join the
+    items; the review fan-out is applied as a multiplier instead of as joined
+    rows.  The result is reduced per ``product_id`` before the (skewed) product join, so
     a hot product is combined map-side.
     """
     o = (orders.where(F.col("order_status") == DELIVERED)
@@ -249,24 +226,20 @@ def category_analysis(products: DataFrame, translation: DataFrame, items: DataFr
                              F.count("review_score").alias("scored"),
                              F.count("review_id").alias("reviewed"),
                              F.count_if(F.col("review_score") == 1).alias("low")))
-    per_item_group = (items.groupBy("order_id", "product_id")
-                      .agg(F.count(F.lit(1)).alias("n"),
-                           F.sum("price").alias("value"),
-                           F.count("price").alias("priced")))
     # Every item row pairs with each review row of its order (or with one
     # empty row when there is none) and with each stored copy of the order.
-    n, copies = F.col("n"), F.col("copies")
+    copies = F.col("copies")
     fan = F.coalesce(F.col("review_rows"), F.lit(1)) * copies
 
     def per_review(c: str) -> Column:
-        return n * F.coalesce(F.col(c), F.lit(0)) * copies
+        return F.coalesce(F.col(c), F.lit(0)) * copies
 
-    per_product = (per_item_group.join(o, "order_id")
+    per_product = (items.select("order_id", "product_id", "price").join(o, "order_id")
                    .join(per_review_order, "order_id", "left")
                    .groupBy("product_id")
-                   .agg(F.sum(n * fan).alias("rows"),
-                        F.sum(F.col("value") * fan).alias("revenue"),
-                        F.sum(F.col("priced") * fan).alias("priced"),
+                   .agg(F.sum(fan).alias("rows"),
+                        F.sum(F.col("price") * fan).alias("revenue"),
+                        F.sum(F.when(F.col("price").isNotNull(), fan).otherwise(0)).alias("priced"),
                         F.sum(per_review("score_sum")).alias("score_sum"),
                         F.sum(per_review("scored")).alias("scored"),
                         F.sum(per_review("reviewed")).alias("reviewed"),

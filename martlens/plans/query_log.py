@@ -8,9 +8,8 @@ single large task.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlens.sources.tables import read_table
@@ -34,16 +33,19 @@ def query_timing_summary(log: DataFrame, names: Sequence[str] = PERSON_TABLES, k
                          ) -> DataFrame:
     """Per table name: finished queries whose text contains it, and the mean
     duration and rows read of the latest ``k`` of them (null when none)."""
-    rows = []
-    for name in names:
-        matched = log.where((F.col("type") == FINISHED) & F.col("query").contains(name))
-        latest = matched.orderBy(F.col("event_time").desc()).limit(k)
-        means = latest.agg(F.avg("query_duration_ms").alias("d"), F.avg("read_rows").alias("r"))
-        rows.append(matched.agg(F.count(F.lit(1)).cast("bigint").alias("matched"))
-                    .select(F.lit(name).alias("table_name"), "matched",
-                            means.select("d").scalar().cast("double").alias("mean_duration_ms"),
-                            means.select("r").scalar().cast("double").alias("mean_read_rows")))
-    return reduce(DataFrame.unionByName, rows)
+    wanted = log.sparkSession.createDataFrame([(n,) for n in names], "table_name string")
+    named = F.explode(F.filter(F.array(*map(F.lit, names)), lambda n: F.col("query").contains(n)))
+    latest = Window.partitionBy("table_name").orderBy(F.desc("event_time"), "query_duration_ms", "read_rows")
+    recent = F.col("place") <= k
+    found = (log.where(F.col("type") == FINISHED)
+             .select(named.alias("table_name"), "event_time", "query_duration_ms", "read_rows")
+             .withColumn("place", F.row_number().over(latest)).groupBy("table_name")
+             .agg(F.count(F.lit(1)).alias("matched"),
+                  F.avg(F.when(recent, F.col("query_duration_ms"))).alias("mean_duration_ms"),
+                  F.avg(F.when(recent, F.col("read_rows"))).alias("mean_read_rows")))
+    return wanted.join(found, "table_name", "left").select(
+        "table_name", F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"),
+        F.col("mean_duration_ms").cast("double"), F.col("mean_read_rows").cast("double"))
 
 
 def recent_queries_job(spark: SparkSession, data_dir: str) -> DataFrame:

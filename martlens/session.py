@@ -74,14 +74,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
     recomputing the plan, and a lost executor does not force a recompute."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster's task slots when its scan yields
-    fewer partitions than that (a few large unsplittable files), so CPU-heavy
-    per-row work does not run in a handful of tasks.  Inputs that already
-    have enough partitions are left as they are, with no shuffle added."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -63,6 +63,16 @@ def append_with_defaults(df: DataFrame, qualified_table: str, defaults: dict[str
     df.select(*cols).write.insertInto(qualified_table)
 
 
+def create_view(spark: SparkSession, database: str, name: str, sql: str) -> None:
+    """Create or replace a permanent view of ``database`` from SQL text over its tables."""
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {sql}")
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
 def publish_view(df: DataFrame, name: str) -> None:
     """Publish a lazy query under ``name``; it is recomputed on every read."""
     df.createOrReplaceTempView(name)

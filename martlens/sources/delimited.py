@@ -36,16 +36,13 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -
             .csv(path))
 
 
-def header_line(schema: T.StructType) -> str:
-    return ",".join(schema.fieldNames())
-
-
-def raw_lines(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
-    """The records of raw delimited files as text, header lines and empty
-    records removed.  A header is recognised as a line equal to the column
-    names joined by commas; such a line can never be a well-formed record."""
-    lines = spark.read.text(path)
-    return lines.where((F.col("value") != "") & (F.col("value") != header_line(schema)))
+def raw_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The records of raw delimited files as text in ``value``, without the first line of
+    each file, whatever it says, and without empty records.  The reader is told a separator
+    and quotes that no text holds, so each line stays whole."""
+    return (spark.read.schema("value string").option("header", True).option("enforceSchema", True)
+            .option("sep", "\u0001\u0002\u0001").option("quote", "").option("escape", "")
+            .option("maxCharsPerColumn", -1).csv(path).where(F.col("value") != ""))
 
 
 def _field(fields: Column, i: int, dtype: T.DataType) -> Column:
@@ -68,7 +65,7 @@ def parse_raw(lines: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
-    return parse_raw(raw_lines(spark, path, schema), schema)
+    return parse_raw(raw_lines(spark, path), schema)
 
 
 def well_formed(schema: T.StructType) -> Column:

@@ -12,8 +12,8 @@ A file-source stream reads the landing folder, and every micro-batch (an
    measured size allows; no row leaves the JVM.
 2. The rows go to a new attempt folder ``data/epoch=E/attempt=A``; optional
    per-bucket partial sums go to ``summary/epoch=E/attempt=A``.
-3. Only then is the commit record ``commits/epoch=E`` written: which attempt
-   holds the epoch and which landed file delivered each accepted batch.
+3. Only then is the commit record ``commits/epoch=E/attempt=A`` written: which
+   landed files the epoch consumed and how many rows it took from each.
 
 Readers take only committed ``(epoch, attempt)`` folders, so a stopped run's
 partial files are never read, and nothing has to be deleted.  A replayed
@@ -76,7 +76,8 @@ def _read_parquet(spark: SparkSession, path: str, schema) -> DataFrame | None:
 
 
 def commits(spark: SparkSession, target: Target) -> DataFrame:
-    """One row per accepted arrival of every committed epoch."""
+    """One row per arrival of every committed epoch: the landed file, its batch id and the
+    rows taken from it (0 for a repeated delivery), and a row without a batch id."""
     done = _read_parquet(spark, target.commits, COMMIT_SCHEMA)
     return done if done is not None else spark.createDataFrame([], COMMIT_SCHEMA)
 
@@ -85,22 +86,26 @@ def _committed_folders(spark: SparkSession, target: Target) -> DataFrame:
     return commits(spark, target).select("epoch", "attempt").distinct()
 
 
-def read_target(spark: SparkSession, target: Target, schema: T.StructType = SAMPLE_ROWS
-                ) -> DataFrame:
-    """The committed rows of a target.  The semi-join on the committed
+def read_target(spark: SparkSession, target: Target, schema: T.StructType = SAMPLE_ROWS,
+                done: DataFrame | None = None) -> DataFrame:
+    """The committed rows of a target, by the commit records ``done`` if they are given.  The semi-join on the committed
     (epoch, attempt) pairs prunes the partition folders of uncommitted
     attempts before their files are read."""
+    # Commit records are listed before the data, so a commit that lands meanwhile is
+    # left out as a whole.
+    committed = (done if done is not None else commits(spark, target)).select("epoch", "attempt").distinct()
     data = _read_parquet(spark, target.data, T.StructType(schema.fields + [
         T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]))
     if data is None:
         return spark.createDataFrame([], schema)
-    return (data.join(_committed_folders(spark, target), ["epoch", "attempt"], "left_semi")
+    return (data.join(committed, ["epoch", "attempt"], "left_semi")
             .select(*schema.fieldNames()))
 
 
 def live_files(spark: SparkSession, target: Target) -> DataFrame:
     """``path, length`` of the data files of committed attempts: the files a
     reader of the target reads.  Listed by the file source, never collected."""
+    done = _committed_folders(spark, target)
     listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
                .option("recursiveFileLookup", "true"))
     try:
@@ -110,7 +115,7 @@ def live_files(spark: SparkSession, target: Target) -> DataFrame:
             return spark.createDataFrame([], "path string, length bigint")
         raise
     folder = F.regexp_extract("path", r"/epoch=(\d+)/attempt=([0-9a-zA-Z]+)/", 0)
-    committed = _committed_folders(spark, target).select(
+    committed = done.select(
         F.concat(F.lit("/epoch="), F.col("epoch").cast("string"), F.lit("/attempt="),
                  F.col("attempt"), F.lit("/")).alias("_folder"))
     return (files.withColumn("_folder", folder)
@@ -152,22 +157,29 @@ def _write_epoch(spark: SparkSession, batch: DataFrame, epoch: int, target: Targ
          .agg(F.countDistinct("uuid_col").alias("unique_uuids"),
               F.sum("int_col").alias("total_int"), F.count(F.lit(1)).alias("rows"))
          .write.parquet(f"{target.summary}/{folder}"))
-    per_arrival = (rows.groupBy("batch_id", SOURCE_FILE).agg(F.count(F.lit(1)).alias("rows"))
-                   .join(accepted, ["batch_id", SOURCE_FILE], "right")
-                   .select(F.lit(attempt).alias("attempt"), "batch_id", SOURCE_FILE,
-                           F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
-    per_arrival.coalesce(1).write.parquet(f"{target.commits}/epoch={epoch}")
+    # Every arrival is recorded, so that a repeated delivery counts as consumed, and one row
+    # without a batch, so that no record is empty.  The record's folder is new for each
+    # attempt: one that a stopped run left unfinished holds no rows and is in nobody's way.
+    per_arrival = (batch.select("batch_id", SOURCE_FILE).distinct()
+                   .join(rows.groupBy("batch_id", SOURCE_FILE).agg(F.count(F.lit(1)).alias("rows")),
+                         ["batch_id", SOURCE_FILE], "left")
+                   .select("batch_id", SOURCE_FILE, F.coalesce("rows", F.lit(0)).alias("rows"))
+                   .union(spark.range(1).select(F.lit(None).cast("bigint"), F.lit(None).cast("string"),
+                                                F.lit(0).cast("bigint"))))
+    per_arrival.coalesce(1).write.parquet(f"{target.commits}/{folder}")
     if buffered is not None:
         buffered.unpersist()
     accepted.unpersist()
 
 
 def landing_stream(spark: SparkSession, landing: str, schema: T.StructType,
-                   files_per_trigger: int | None) -> DataFrame:
+                   files_per_trigger: int | None, bytes_per_trigger: int | None = None) -> DataFrame:
     """Landed files as a stream, each row tagged with the file that delivered it."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    elif bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     return (reader.parquet(landing)
             .withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
             .withColumn(SOURCE_TIME, F.col("_metadata.file_modification_time")))
@@ -176,14 +188,16 @@ def landing_stream(spark: SparkSession, landing: str, schema: T.StructType,
 def start_ingest(spark: SparkSession, landing: str, target: Target, checkpoint: str, *,
                  schema: T.StructType = SAMPLE_ROWS, batched: bool = False,
                  interval: str = "100 seconds", max_rows_per_file: int = 1_000_000,
-                 files_per_trigger: int | None = None, available_now: bool = False,
+                 files_per_trigger: int | None = None, bytes_per_trigger: int = 10 * 1024**3,
+                 available_now: bool = False,
                  summary: bool = False, name: str | None = None) -> StreamingQuery:
     """Start a direct (one landed file per commit) or batched (every file
-    landed within ``interval`` per commit, at most ``max_rows_per_file`` rows
-    per written file) ingest.  ``available_now`` drains what has landed and
+    landed within ``interval`` per commit, up to ``bytes_per_trigger`` at once unless
+    ``files_per_trigger`` bounds it, and at most ``max_rows_per_file`` rows per
+    written file) ingest.  ``available_now`` drains what has landed and
     stops; otherwise the query keeps running on its trigger."""
     per_trigger = files_per_trigger if batched else 1
-    stream = landing_stream(spark, landing, schema, per_trigger)
+    stream = landing_stream(spark, landing, schema, per_trigger, bytes_per_trigger)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         _write_epoch(batch.sparkSession, batch, epoch, target, schema,
@@ -218,10 +232,10 @@ def read_with_pending(spark: SparkSession, target: Target, landing: str,
               .withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
               .withColumn(SOURCE_TIME, F.col("_metadata.file_modification_time")))
     pending_files = (landed.select("batch_id", SOURCE_FILE, SOURCE_TIME).distinct()
-                     .join(done.select(SOURCE_FILE), SOURCE_FILE, "left_anti"))
+                     .join(done.select(SOURCE_FILE).distinct(), SOURCE_FILE, "left_anti"))
     chosen = _accepted_arrivals(pending_files, done)
     pending = landed.join(chosen, ["batch_id", SOURCE_FILE], "left_semi")
-    return read_target(spark, target, schema).unionByName(pending.select(*schema.fieldNames()))
+    return read_target(spark, target, schema, done).unionByName(pending.select(*schema.fieldNames()))
 
 
 def read_bucket_summary(spark: SparkSession, target: Target) -> DataFrame:

@@ -173,12 +173,12 @@ def test_category_reviews_fan_out_and_null_scores(spark):
     assert first == {"cat_b": 1, "Category A": 2}
 
 
-def test_seller_rank_is_the_same_both_ways(spark, sf_mid):
+def test_seller_rank_equals_a_window_rank(spark, sf_mid):
     t = {n: spark.read.parquet(f"{sf_mid}/{n}.parquet") for n in ("sellers", "order_items", "shop_orders")}
-    small = marts.seller_performance(t["sellers"], t["order_items"], t["shop_orders"], min_orders=0)
-    large = marts.seller_performance(t["sellers"], t["order_items"], t["shop_orders"], min_orders=0,
-                                     window_rank_limit=0)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+    rows = marts.seller_performance(t["sellers"], t["order_items"], t["shop_orders"], min_orders=0).collect()
+    sales = [r.total_sales_value for r in rows]
+    assert len(rows) > 10
+    assert all(r.sales_rank == 1 + sum(s > r.total_sales_value for s in sales) for r in rows)
 
 
 def _orders_items(n_orders, state_of=lambda k: "SP", rows_per_order=1):

@@ -55,7 +55,7 @@ def test_global_rank_equals_window_rank(spark):
         expected = {r.id: r.rk for r in df.select("id", F.rank().over(Window.orderBy(order))
                                                   .alias("rk")).collect()}
         got = {r.id: r.rk for r in global_rank(df, "v", "rk", descending=desc,
-                                                nulls_first=nulls_first, buckets=8).collect()}
+                                                nulls_first=nulls_first).collect()}
         assert got == expected
 
 

@@ -42,7 +42,7 @@ def test_no_python_in_query_plans(spark, sf_mid):
 
 def test_global_rank_windows_are_partitioned(spark):
     df = spark.range(1000).select((F.col("id") % 37).cast("double").alias("v"))
-    p = plan(global_rank(df, "v", "rk", buckets=8))
+    p = plan(global_rank(df, "v", "rk"))
     windows = [line for line in p.splitlines() if line.strip().startswith("Arguments") and
                "windowspecdefinition" in line]
     assert any("_range" in w for w in windows)
