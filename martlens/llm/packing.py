@@ -35,18 +35,18 @@ END_ID = 2
 Packing = Counter  # pattern (lengths in descending order) -> sequences that use it
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Bytes to id for a byte-level BPE vocabulary in the ``tokenizers`` JSON format.
-    There a printable Latin-1 byte stands for itself, and the others, in order, for the
-    characters from 256 on."""
+def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Bytes to id, and special token to id, for a byte-level BPE vocabulary in the
+    ``tokenizers`` JSON format. There a printable Latin-1 byte stands for itself, and the
+    others, in order, for the characters from 256 on."""
     with open(path, encoding="utf-8") as handle:
         spec = json.load(handle)
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
-    special = {t["content"] for t in spec["added_tokens"]}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     return {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items()
-            if token not in special}
+            if token not in special}, special
 
 
 def token_pieces(docs: DataFrame, vocabulary_path: str | None = None, capacity: int = 1024,
@@ -56,21 +56,22 @@ def token_pieces(docs: DataFrame, vocabulary_path: str | None = None, capacity:
     A document is its token ids and an end id; a null text counts as empty. Longer ones are
     cut from the end into pieces of ``capacity``, so only the first may be shorter. The
     vocabulary (by default that of ``TOKENIZER_DIR``) is read by the driver and travels
-    with the tasks. Special tokens' strings in a text are ordinary text.
+    with the tasks. Where a text spells a special token out, it gets that token's id, as the
+    ``tokenizers`` library gives it.
     """
-    ranks = read_ranks(vocabulary_path
-                       or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ranks, special = read_vocabulary(
+        vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     bound_arrow_batches(docs.sparkSession)
 
     def run(batches):
         import tiktoken
 
         encoding = tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks,
-                                     special_tokens={})
+                                     special_tokens=special)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text or ""), END_ID).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 starts = [0, *range(first, len(ids), capacity)]
                 rows += [(doc, k, a, b - a, zlib.crc32(ids[a:b].tobytes()))
