@@ -70,20 +70,23 @@ class BagModel:
     ``c, d`` score the weighted mean."""
     params: list[np.ndarray]
 
-    def forward(self, x: np.ndarray, starts: np.ndarray, bag: np.ndarray):
-        w, b, v, u, a, c, d = self.params
-        h = np.tanh(x @ w + b)
+    def hidden(self, x: np.ndarray) -> np.ndarray:
+        return np.tanh(x @ self.params[0] + self.params[1])
+
+    def forward(self, h: np.ndarray, starts: np.ndarray, bag: np.ndarray):
+        _, _, v, u, a, c, d = self.params
         t, s = np.tanh(h @ v), 1 / (1 + np.exp(-(h @ u)))
         e = (t * s) @ a
         e = np.exp(e - np.maximum.reduceat(e, starts)[bag])
         attention = e / np.add.reduceat(e, starts)[bag]
         z = np.add.reduceat(attention[:, None] * h, starts)
-        return h, t, s, attention, z, 1 / (1 + np.exp(-(z @ c + d[0])))
+        return t, s, attention, z, 1 / (1 + np.exp(-(z @ c + d[0])))
 
-    def score(self, counts: np.ndarray, x: np.ndarray) -> np.ndarray:
+    def score(self, counts: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Probability of label 1 for each bag of ``counts`` consecutive passages."""
+        h = np.concatenate([self.hidden(encode(rows[i:i + 256])) for i in range(0, len(rows), 256)])
         starts = np.cumsum(counts) - counts
-        return self.forward(x, starts, np.repeat(np.arange(len(counts)), counts))[-1]
+        return self.forward(h, starts, np.repeat(np.arange(len(counts)), counts))[-1]
 
 
 def train(bags: list[np.ndarray], labels: np.ndarray, steps: int = 1500, rate: float = 0.003,
@@ -110,9 +113,10 @@ def train(bags: list[np.ndarray], labels: np.ndarray, steps: int = 1500, rate: f
 
 
 def _gradients(model: BagModel, x: np.ndarray, counts: np.ndarray, labels: np.ndarray):
-    w, b, v, u, a, c, d = model.params
+    _, _, v, u, a, c, _ = model.params
     starts, bag = np.cumsum(counts) - counts, np.repeat(np.arange(len(counts)), counts)
-    h, t, s, attention, z, p = model.forward(x, starts, bag)
+    h = model.hidden(x)
+    t, s, attention, z, p = model.forward(h, starts, bag)
     error = (p - labels) / len(labels)
     d_z = (error[:, None] * c)[bag]
     d_attention = (h * d_z).sum(axis=1)
@@ -157,9 +161,7 @@ def score_quality(docs: DataFrame, model: BagModel | None, text_col: str = "text
                     continue
                 rows = [passages(t) for t in texts]
                 counts = np.array([len(r) for r in rows])
-                rows = np.concatenate(rows)
-                x = np.concatenate([encode(rows[i:i + 256]) for i in range(0, len(rows), 256)])
-                scores += model.score(counts, x).tolist()
+                scores += model.score(counts, np.concatenate(rows)).tolist()
             return {score_col: pa.array(scores, pa.float64())}
 
         return compute
