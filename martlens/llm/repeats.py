@@ -16,6 +16,7 @@ that beginning.
 from __future__ import annotations
 
 import hashlib
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -90,12 +91,15 @@ def _unpack(table: pa.Table, kinds: dict[str, str]) -> list[np.ndarray]:
     return [np.frombuffer(b"".join(table.column(n).to_pylist()), k) for n, k in kinds.items()]
 
 
-RUN = {"key": "<u8", "doc": "<i8", "start": "<i4", "n": "<u2"}
+#: ``text`` is the CRC-32 of the text, which tells rows with one id apart.
+RUN = {"key": "<u8", "doc": "<i8", "text": "<u4", "start": "<i4", "n": "<u2"}
 
 
 def repeated_passages(docs: DataFrame, length: int = 100, buckets: int | None = None) -> DataFrame:
-    """``doc, start, stop``: passages of ``docs`` (``doc_id``: long, ``text``) that also start
-    earlier. They may overlap, and their union holds every byte to remove."""
+    """``doc, text, start, stop``: passages of ``docs`` (``doc_id``: long, ``text``) that also
+    start earlier, with the CRC-32 of their text. They may overlap, and their union holds
+    every byte to remove. Rows with one id share their positions, so that none of two equal
+    rows is the earlier one."""
     spark = docs.sparkSession
     bound_arrow_batches(spark)
     buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -117,6 +121,7 @@ def repeated_passages(docs: DataFrame, length: int = 100, buckets: int | None =
                 continue
             which = np.searchsorted(starts, first, side="right") - 1
             doc, start = batch.column(0).to_numpy()[which], first - starts[which]
+            crc = np.array([zlib.crc32(r) for r in raw], np.int64)[which]
             # Keys that repeat within this batch need no partner elsewhere: their runs are spread
             # by document, and one marker (n = 0) stands for them where their key is compared.
             _, at, back, count = np.unique(key, return_index=True, return_inverse=True,
@@ -126,12 +131,13 @@ def repeated_passages(docs: DataFrame, length: int = 100, buckets: int | None =
             place = np.where(known, doc.view(np.uint64) * MIX >> np.uint64(20), key) % np.uint64(buckets)
             place = np.concatenate([place, key[marks] % np.uint64(buckets)]).astype(np.int64)
             columns = {"key": np.concatenate([key, key[marks]]), "doc": np.concatenate([doc, doc[marks]]),
+                       "text": np.concatenate([crc, crc[marks]]),
                        "start": np.concatenate([np.where(known, -1 - start, start), start[marks]]),
                        "n": np.concatenate([n, np.zeros(len(marks), np.int64)])}
             yield _rows(place, buckets, columns, RUN)
 
     def pair(table: pa.Table) -> pa.Table:
-        key, doc, start, n = _unpack(table, RUN)
+        key, doc, text, start, n = _unpack(table, RUN)
         known = start < 0
         order = np.argsort(key)
         order = order[~known[order]]
@@ -139,33 +145,39 @@ def repeated_passages(docs: DataFrame, length: int = 100, buckets: int | None =
         keep = known.copy()
         keep[order[1:][same]] = keep[order[:-1][same]] = True
         keep &= n > 0
-        return pa.table({"doc": doc[keep], "key": key[keep].astype(np.int64),
+        return pa.table({"doc": doc[keep], "text": text[keep].astype(np.int64),
+                         "key": key[keep].astype(np.int64),
                          "start": np.where(known, -1 - start, start)[keep].astype(np.int32),
                          "n": n[keep].astype(np.int32)})
 
     runs = (docs.select("doc_id", "text").mapInArrow(
-        deal, "bucket int, key binary, doc binary, start binary, n binary")
-        .groupBy("bucket").applyInArrow(pair, "doc bigint, key bigint, start int, n int"))
-    runs = runs.groupBy("doc").agg(F.collect_list(F.struct("key", "start", "n")).alias("runs"))
+        deal, "bucket int, key binary, doc binary, text binary, start binary, n binary")
+        .groupBy("bucket").applyInArrow(pair, "doc bigint, text bigint, key bigint, start int, n int"))
+    runs = runs.groupBy("doc").agg(F.collect_list(F.struct("text", "key", "start", "n")).alias("runs"))
 
     def fetch(batches):
         for batch in batches:
-            key, doc, start, n, data = [], [], [], [], []
+            key, doc, crcs, start, n, data = [], [], [], [], [], []
             for name, text, runs in zip(*(batch.column(c).to_pylist() for c in range(3))):
                 raw = (text or "").encode("utf-8", "replace")
+                crc = zlib.crc32(raw)
                 for r in runs or []:
+                    if r["text"] != crc:
+                        continue
                     key.append(r["key"])
                     doc.append(name)
+                    crcs.append(crc)
                     start.append(r["start"])
                     n.append(r["n"])
                     data.append(raw[r["start"]:r["start"] + r["n"] + length - 1])
             if key:
                 key = np.array(key, np.int64).view(np.uint64)
                 yield _rows((key % np.uint64(buckets)).astype(np.int64), buckets,
-                            {"doc": np.array(doc), "start": np.array(start), "n": np.array(n)}, RUN, data)
+                            {"doc": np.array(doc), "text": np.array(crcs), "start": np.array(start),
+                             "n": np.array(n)}, RUN, data)
 
     def compare(table: pa.Table) -> pa.Table:
-        doc, start, n = _unpack(table, {k: RUN[k] for k in ("doc", "start", "n")})
+        doc, text, start, n = _unpack(table, {k: RUN[k] for k in ("doc", "text", "start", "n")})
         data = np.frombuffer(b"".join(table.column("data").to_pylist()), np.uint8)
         n = n.astype(np.int64)
         offset = np.cumsum(n + length - 1) - n - length + 1
@@ -176,36 +188,39 @@ def repeated_passages(docs: DataFrame, length: int = 100, buckets: int | None =
         prints = np.concatenate([fingerprints(data[i:i + BLOCK + length - 1], length)
                                  for i in range(0, len(data) - length + 1, BLOCK)])
         prints = prints[offset[run] + within]
-        later = has_previous_factor(prints)
+        later = has_previous_factor(prints, doc[order][run], start[order][run] + within)
         first = later.copy()
         first[1:] &= ~later[:-1] | (within[1:] == 0)
         last = later.copy()
         last[:-1] &= ~later[1:] | (within[1:] == 0)
         at, to = start[order][run[first]] + within[first], start[order][run[last]] + within[last]
-        return pa.table({"doc": doc[order][run[first]], "start": at, "stop": to + length})
+        return pa.table({"doc": doc[order][run[first]], "text": text[order][run[first]].astype(np.int64),
+                         "start": at, "stop": to + length})
 
     # A left join, like the one that applies the result, so that Spark shuffles the texts once.
     return (docs.select("doc_id", "text").join(runs, F.col("doc_id") == F.col("doc"), "left")
             .select("doc_id", "text", "runs")
-            .mapInArrow(fetch, "bucket int, doc binary, start binary, n binary, data binary")
-            .groupBy("bucket").applyInArrow(compare, "doc bigint, start bigint, stop bigint"))
+            .mapInArrow(fetch, "bucket int, doc binary, text binary, start binary, n binary, data binary")
+            .groupBy("bucket").applyInArrow(compare, "doc bigint, text bigint, start bigint, stop bigint"))
 
 
-def has_previous_factor(prints: np.ndarray) -> np.ndarray:
-    """For suffixes in text order, given by the fingerprints of their beginnings: whether one
-    with the same beginning stands earlier."""
+def has_previous_factor(prints: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """For suffixes in text order, given by the fingerprints of their beginnings and their
+    places: whether one with the same beginning stands at an earlier place."""
     order = np.argsort(prints)
     ranked = prints[order]
     groups = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
-    later = np.ones(len(prints), bool)
-    later[np.minimum.reduceat(order, groups)] = False
+    least = np.minimum.reduceat(order, groups)
+    least = np.repeat(least, np.diff(groups, append=len(order)))
+    later = np.empty(len(prints), bool)
+    later[order] = (doc[order] != doc[least]) | (start[order] != start[least])
     return later
 
 
 def _with_passages(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
     plain = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     cuts = (repeated_passages(plain, length).groupBy("doc")
-            .agg(F.collect_list(F.struct("start", "stop")).alias("_cuts")))
+            .agg(F.collect_list(F.struct("text", "start", "stop")).alias("_cuts")))
     return docs.join(cuts, F.col(id_col) == F.col("doc"), "left").drop("doc")
 
 
@@ -213,7 +228,8 @@ def _kept(text: str | None, cuts: list[dict] | None) -> tuple[bytes, int, int]:
     """What is left of a text's bytes, its size, and the number of removed runs."""
     raw = (text or "").encode("utf-8", "replace")
     parts, at, spans = [], 0, 0
-    for cut in sorted(cuts or [], key=lambda c: c["start"]):
+    crc = zlib.crc32(raw) if cuts else 0
+    for cut in sorted((c for c in cuts or [] if c["text"] == crc), key=lambda c: c["start"]):
         if cut["start"] > at or not spans:
             parts.append(raw[at:cut["start"]])
             spans += 1

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -60,6 +61,14 @@ def test_repeats_equal_brute_force(spark, docs):
     assert repeats.repeat_report(docs.limit(0)).count() == 0
 
 
+def test_repeats_tell_rows_with_one_id_apart(spark):
+    one, two = prose(30, 60), prose(31, 90)
+    rows = [(1, one), (1, one), (2, two), (2, "short"), (2, one), (3, two + "."), (4, None), (4, None)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, str(r.text)) for r in found) == sorted(
+        [(1, one), (1, one), (2, two), (2, "short"), (2, ""), (3, "."), (4, "None"), (4, "None")])
+
+
 def test_secrets_equal_plain_patterns(spark):
     # Made-up credentials for this test; none of them is real.
     body = "a1B2c3D4e5F6g7H8i9J0k1L2m3N4o5"
@@ -117,6 +126,17 @@ def test_packing_keeps_every_token_once(spark, docs):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_token_ids_equal_the_library(spark):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+    texts = [*ODD, "a <|endoftext|> b<|endoftext|>\n\n c", "it's  1234  x \u3000 \u0085 z", "e\u0301 \U0001f600\u200d!"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in packing.token_pieces(rows, capacity=10 ** 6).collect():
+        ids = [*library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, packing.END_ID]
+        assert (r.length, r.ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())), texts[r.doc_id]
+
+
 def test_crossover_keeps_the_pieces():
     counts = packing.Counter({700: 5, 300: 9, 400: 3, 24: 4})
     first = packing.best_fit(packing.Counter(), counts, 1024)
