@@ -7,6 +7,9 @@ documents meet. A bucket pairs its members with two centres only: the member tha
 the most documents over all its buckets, which is the text that a group's copies were
 made from, and the one with the smallest id. So a bucket gives at most two candidates for
 each member, however large it is. Candidates are confirmed on their full shingle sets.
+
+Members of one bucket may still link with each other where neither links with a centre.
+The documents that this leaves open meet once more, on their rarest shingles.
 """
 
 from __future__ import annotations
@@ -114,6 +117,29 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
             .where(100 * shared >= round(100 * similarity) * union).select("a", "b"))
 
 
+def rarest_shared(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of different ``component`` that share one of their rarest shingles and
+    may reach this similarity; all pairs that do reach it are among them.
+
+    With the shingles of every set in one order, the first one that two sets share stands
+    so early in both that what follows it suffices for the overlap they need.
+    """
+    percent = round(100 * similarity)
+    single = sets.select("doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = single.groupBy("shingle").agg(F.count("*").alias("uses"))
+    ordered = (single.join(counts, "shingle").groupBy("doc_id", "component", "n")
+               .agg(F.array_sort(F.collect_list(F.struct("uses", "shingle"))).alias("ordered")))
+    early = checkpointed(ordered.select("doc_id", "component", "n", F.posexplode(F.slice(
+        "ordered", F.lit(1), (F.col("n") - F.ceil(percent * F.col("n") / 100) + 1).cast("int"))))
+        .where("col.uses > 1")
+        .select("doc_id", "component", "n", (F.col("n") - F.col("pos")).alias("rest"), "col.shingle"))
+    a, b = early.alias("x"), early.alias("y")
+    return (a.join(b, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.doc_id") < F.col("y.doc_id"))
+                   & (F.col("x.component") != F.col("y.component"))
+                   & ((100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.n") + F.col("y.n"))))
+            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
+
+
 def near_texts(docs: DataFrame, similarity: float = 0.75, id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
@@ -146,9 +172,20 @@ def near_texts(docs: DataFrame, similarity: float = 0.75, id_col: str = "doc_id"
         .distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = checkpointed(with_shingles(docs.join(wanted, "doc_id")).select("doc_id", "shingles"))
-    links = confirmed(pairs, sets, similarity)
-
+    links = checkpointed(confirmed(pairs, sets, similarity))
     components = connected_components(links).withColumnRenamed("node", "first")
+
+    others = (members.join(centres.groupBy("key").agg(F.collect_set("centre.first").alias("done")), "key")
+              .where(~F.array_contains("done", F.col("first")))
+              .join(components, "first", "left")
+              .select("key", "first", F.coalesce("component", "first").alias("component")))
+    split = others.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    left = (others.join(split.where("low < high"), "key")
+            .select(F.col("first").alias("doc_id"), "component").distinct())
+    left = checkpointed(with_shingles(docs.join(left, "doc_id"))
+                        .select("doc_id", "component", "shingles").distinct())
+    more = confirmed(rarest_shared(left, similarity), left, similarity)
+    components = connected_components(links.union(more)).withColumnRenamed("node", "first")
     known = (first.join(components, "first", "left")
              .select(*same, F.coalesce("component", "first").alias("component_id")))
     inside = rows.where("n_shingles > 0").join(known, same).select("doc_id", "n_shingles", "component_id")

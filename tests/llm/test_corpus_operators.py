@@ -163,6 +163,33 @@ def test_near_texts_equal_all_pairs(spark, docs):
     assert got == {i: (len(s), low[i], low[i] == i) for i, s in sets.items()}
 
 
+def test_copies_of_copies_stay_connected(spark):
+    """The second copies are near the first ones, but not near the text that all stem from."""
+    base = [f"w{i}" for i in range(100)]
+    rows = [(0, " ".join(base))]
+    for k in range(1, 41):
+        first = base[:-12] + [f"end{k}x{i}" for i in range(12)]
+        second = [f"start{k}x{i}" for i in range(12)] + first[12:]
+        rows += [(k, " ".join(first)), (100 + k, " ".join(second))]
+    got = near_texts.near_texts(spark.createDataFrame(rows + rows[:5], "doc_id long, text string")).collect()
+    assert len(got) == len(rows) + 5
+    assert {r.component_id for r in got} == {0}
+
+
+def test_rarest_shingles_find_every_near_pair(spark):
+    rng = np.random.default_rng(5)
+    base = rng.integers(1, 1000, 60)
+    sets = {i: {int(x) for x in np.where(rng.random(60) < rng.choice([0.05, 0.1, 0.3]),
+                                         rng.integers(1, 1000, 60), base)[:rng.integers(50, 61)]}
+            for i in range(80)}
+    table = spark.createDataFrame([(i, i % 3, sorted(s)) for i, s in sets.items()],
+                                  "doc_id long, component long, shingles array<long>")
+    want = {(a, b) for a in sets for b in sets if a < b and a % 3 != b % 3
+            and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    pairs = near_texts.rarest_shared(table, 0.75)
+    assert want and {tuple(r) for r in near_texts.confirmed(pairs, table, 0.75).collect()} == want
+
+
 def test_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 16))
