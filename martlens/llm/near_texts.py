@@ -175,7 +175,8 @@ def near_texts(docs: DataFrame, similarity: float = 0.75, id_col: str = "doc_id"
     links = checkpointed(confirmed(pairs, sets, similarity))
     components = connected_components(links).withColumnRenamed("node", "first")
 
-    others = (members.join(centres.groupBy("key").agg(F.collect_set("centre.first").alias("done")), "key")
+    # A bucket of two holds at most one document besides its centres.
+    others = (members.where("size > 2").join(centres.groupBy("key").agg(F.collect_set("centre.first").alias("done")), "key")
               .where(~F.array_contains("done", F.col("first")))
               .join(components, "first", "left")
               .select("key", "first", F.coalesce("component", "first").alias("component")))
