@@ -1,9 +1,13 @@
 """Masked pseudo-likelihood of documents.
 
-A small network predicts every word from the two words on either side of it; a document's
-log-probabilities, summed over its words, say how well it fits the corpus. Words are
-hashed to ids, so no vocabulary is kept. The output has two levels: the group of an id,
-then the id within its group.
+Every word has a probability given the two words on either side of it; a document's
+log-probabilities, summed over its words, say how well it fits the corpus.
+
+All words of the corpus are counted. The most frequent ones have an id of their own, and
+each of the others belongs to a class with an id. A small network predicts the id from the
+ids around it, in two levels: the group of an id, then the id within its group. Within its
+class a word has the share of its count, so the probabilities of all words add up to one.
+The table of counts stays in Spark. Only words too frequent to be joined travel with the tasks.
 
 Training covers the whole corpus. In every round each task starts from the shared
 weights, trains on a random share of the words of all its documents, and the tasks'
@@ -12,6 +16,8 @@ weights are averaged by the words they saw.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,9 +25,16 @@ from pyspark.sql import functions as F
 
 from martlens.llm.frames import add_columns, bound_arrow_batches, text_chunks
 from martlens.llm.words import WordHasher
+from martlens.session import checkpointed
 
 GROUPS, MEMBERS, VECTOR, HIDDEN = 32, 32, 12, 24
 WORDS = GROUPS * MEMBERS
+#: Ids of the word classes; a word's class is the first byte of its hash. The other ids, OWN
+#: of them, stand for one frequent word each.
+CLASSES = 256
+OWN = WORDS - CLASSES
+#: A word is common if it makes up one in so many words, so there are never more of them.
+COMMON = 1 << 20
 AROUND = (-2, -1, 1, 2)
 SHAPES = [(WORDS + 1, VECTOR), (len(AROUND) * VECTOR, HIDDEN), (HIDDEN,), (HIDDEN + 1, GROUPS),
           (GROUPS, HIDDEN + 1, MEMBERS)]
@@ -44,9 +57,61 @@ def first_weights(seed: int = 0) -> np.ndarray:
                            for s in SHAPES]).astype(np.float32)
 
 
-def contexts(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+@dataclass
+class Vocabulary:
+    """``own``: sorted hashes of the words with an id of their own. ``common`` and ``times``:
+    sorted hashes and counts of all common words. ``room``: for each class, its words'
+    counts, one more for each word, and one for all words that the corpus lacks. ``rare``:
+    the table of the other words (``word``, ``n``)."""
+    own: np.ndarray
+    common: np.ndarray
+    times: np.ndarray
+    room: np.ndarray
+    rare: DataFrame
+
+
+def find(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The place of each hash in the sorted ``words``, or -1."""
+    if not len(words):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+    return np.where(words[at] == hashes, at, -1)
+
+
+def count_words(docs: DataFrame, text_col: str = "text") -> Vocabulary:
+    """The vocabulary of all texts."""
+    bound_arrow_batches(docs.sparkSession)
+
+    def count(batches):
+        hasher = WordHasher()
+        for batch in batches:
+            for texts in text_chunks(batch.column(0)):
+                words, n = np.unique(hasher(texts)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)],
+                                                 names=["word", "n"])
+
+    counts = checkpointed(docs.select(text_col).mapInArrow(count, "word bigint, n bigint")
+                          .groupBy("word").agg(F.sum("n").alias("n")))
+    room, total = np.ones(CLASSES), 0
+    for r in (counts.groupBy(F.shiftrightunsigned("word", 56).alias("class"))
+              .agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()):
+        room[r["class"]] += r.n + r.words
+        total += r.n
+    is_common = F.col("n") >= total / COMMON
+    found = counts.where(is_common).toArrow()
+    common, times = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(common)
+    common, times = common[order], times[order]
+    most = np.sort(np.argsort(-times, kind="stable")[:OWN])
+    np.subtract.at(room, (common[most] >> np.uint64(56)).astype(int), times[most] + 1)
+    return Vocabulary(common[most], common, times, room, counts.where(~is_common))
+
+
+def contexts(hashes: np.ndarray, counts: np.ndarray, own: np.ndarray = np.zeros(0, np.uint64)
+             ) -> tuple[np.ndarray, np.ndarray]:
     """Each word's id and the ids around it, where texts have ``counts`` words each."""
-    ids = (hashes % np.uint64(WORDS)).astype(np.int32)
+    ids = find(own, hashes)
+    ids = np.where(ids < 0, OWN + (hashes >> np.uint64(56)).astype(np.int32), ids).astype(np.int32)
     reach, n = max(AROUND), len(counts)
     padded = np.full(len(ids) + reach * (n + 1), WORDS, np.int32)
     place = np.arange(len(ids)) + reach * (1 + np.repeat(np.arange(n), counts))
@@ -77,7 +142,7 @@ def _by_group(ids: np.ndarray):
 
 
 def log_probabilities(flat: np.ndarray, ids: np.ndarray, around: np.ndarray) -> np.ndarray:
-    """The log-probability of each word given the words around it."""
+    """The log-probability of each id given the ids around it."""
     params = unpack(flat)
     _, h = _hidden(params, around)
     out = _log_softmax(h @ params[3])[np.arange(len(ids)), ids // MEMBERS]
@@ -109,10 +174,11 @@ def gradient(flat: np.ndarray, ids: np.ndarray, around: np.ndarray) -> np.ndarra
 
 
 def train(docs: DataFrame, text_col: str = "text", rounds: int = 2, share: float = 0.2,
-          batch: int = 512, rate: float = 0.004) -> np.ndarray:
-    """Weights trained on a random ``share`` of the words of every document, per round."""
-    bound_arrow_batches(docs.sparkSession)
-    weights = first_weights()
+          batch: int = 512, rate: float = 0.004) -> tuple[np.ndarray, Vocabulary]:
+    """Weights trained on a random ``share`` of the words of every document, per round, and
+    the vocabulary of all documents."""
+    vocabulary = count_words(docs, text_col)
+    weights, own = first_weights(), vocabulary.own
     for turn in range(rounds):
         start, speed = weights, rate / (1 + turn)
 
@@ -121,7 +187,7 @@ def train(docs: DataFrame, text_col: str = "text", rounds: int = 2, share: float
             first, second, step, seen = np.zeros_like(flat), np.zeros_like(flat), 0, 0
             for table in batches:
                 for texts in text_chunks(table.column(0), 1_000_000):
-                    ids, around = contexts(*hasher(texts))
+                    ids, around = contexts(*hasher(texts), own)
                     masked = rng.permutation(np.flatnonzero(rng.random(len(ids)) < share))
                     for at in range(0, len(masked), batch):
                         pick = masked[at:at + batch]
@@ -145,13 +211,46 @@ def train(docs: DataFrame, text_col: str = "text", rounds: int = 2, share: float
             if weights is start:
                 weights = start.copy()
             weights[r.place] = r.value
-    return weights
+    return weights, vocabulary
+
+
+def _rare_shares(docs: DataFrame, vocabulary: Vocabulary, text_col: str) -> DataFrame:
+    """``_key, _rare``: for each text, by its hash, the summed logarithms of its rare words'
+    counts, each plus one. A word that the corpus lacks adds the logarithm of one, so no row."""
+    common = vocabulary.common
+
+    def find_rare(batches):
+        hasher = WordHasher()
+        for batch in batches:
+            keys, at = batch.column(0).to_numpy(), 0
+            for texts in text_chunks(batch.column(1)):
+                hashes, n_words = hasher(texts)
+                rare = np.flatnonzero(find(common, hashes) < 0)
+                text = np.repeat(np.arange(at, at + len(texts)), n_words)[rare]
+                at += len(texts)
+                order = np.lexsort((hashes[rare], text))
+                text, word = text[order], hashes[rare][order]
+                new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (word != np.roll(word, 1)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[text[new]]), pa.array(word[new].view(np.int64)),
+                     pa.array(np.diff(new, append=len(word)))], names=["_key", "word", "times"])
+
+    # Equal texts have one key, and each of their words counts once for it.
+    return (docs.where(F.col(text_col).isNotNull()).select(F.xxhash64(text_col), text_col)
+            .mapInArrow(find_rare, "_key bigint, word bigint, times bigint")
+            .join(vocabulary.rare, "word").groupBy("word", "_key")
+            .agg(F.max(F.col("times") * F.log(F.col("n") + 1)).alias("part"))
+            .groupBy("_key").agg(F.sum("part").alias("_rare")))
 
 
-def score_likelihood(docs: DataFrame, weights: np.ndarray, text_col: str = "text") -> DataFrame:
+def score_likelihood(docs: DataFrame, model: tuple[np.ndarray, Vocabulary],
+                     text_col: str = "text") -> DataFrame:
     """``docs`` with ``n_words``, ``log_likelihood`` (summed over all words of the text) and
     ``mean_log_likelihood``. A null text or one without words has 0 words, a sum of 0 and
     no mean."""
+    weights, vocabulary = model
+    own, common = vocabulary.own, vocabulary.common
+    log_times, log_room = np.log(vocabulary.times + 1.0), np.log(vocabulary.room)
 
     def make():
         hasher = WordHasher()
@@ -160,18 +259,27 @@ def score_likelihood(docs: DataFrame, weights: np.ndarray, text_col: str = "text
             counts, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
             for texts in text_chunks(batch.column(text_col), 1_000_000):
                 hashes, n_words = hasher(texts)
-                ids, around = contexts(hashes, n_words)
+                ids, around = contexts(hashes, n_words, own)
                 logs = np.concatenate([np.zeros(1), *(
                     log_probabilities(weights, ids[i:i + 8192], around[i:i + 8192])
-                    for i in range(0, len(ids), 8192))]).cumsum()
-                ends = np.cumsum(n_words)
+                    for i in range(0, len(ids), 8192))])
+                shared = np.flatnonzero(ids >= OWN)
+                place = find(common, hashes[shared])
+                logs[shared + 1] -= log_room[ids[shared] - OWN]
+                logs[shared[place >= 0] + 1] += log_times[place[place >= 0]]
+                logs, ends = logs.cumsum(), np.cumsum(n_words)
                 counts.append(n_words)
                 sums.append(logs[ends] - logs[ends - n_words])
-            n, total = np.concatenate(counts), np.concatenate(sums)
-            return {"n_words": pa.array(n), "log_likelihood": pa.array(total),
-                    "mean_log_likelihood": pa.array(total / np.maximum(n, 1), mask=n == 0)}
+            return {"n_words": pa.array(np.concatenate(counts)),
+                    "log_likelihood": pa.array(np.concatenate(sums))}
 
         return compute
 
-    return add_columns(docs, make, "n_words bigint, log_likelihood double, "
-                                   "mean_log_likelihood double")
+    scored = add_columns(docs.withColumn("_key", F.xxhash64(text_col)), make,
+                         "n_words bigint, log_likelihood double")
+    total = F.col("log_likelihood") + F.coalesce("_rare", F.lit(0.0))
+    return (scored.join(_rare_shares(docs, vocabulary, text_col), "_key", "left")
+            .withColumn("log_likelihood", total)
+            .withColumn("mean_log_likelihood", F.when(
+                F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+            .drop("_key", "_rare"))

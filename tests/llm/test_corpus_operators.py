@@ -254,6 +254,29 @@ def test_likelihood_prefers_texts_like_the_corpus(spark):
     assert got[3].n_words == got[4].n_words == 0 and got[3].mean_log_likelihood is None
 
 
+def test_every_word_has_its_own_likelihood(spark, monkeypatch):
+    # About 1,000 of the 1,500 words are common here, so that all kinds of words occur.
+    monkeypatch.setattr(likelihood, "COMMON", 6300)
+    rng = random.Random(3)
+    counts = {f"w{k}": 1 + 3000 // (k + 1) for k in range(1500)}
+    words = [w for w, n in counts.items() for _ in range(n)]
+    rng.shuffle(words)
+    rows = [(i, " ".join(words[i:i + 100])) for i in range(0, len(words), 100)]
+    model = likelihood.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert likelihood.OWN < len(model[1].common) == len(counts) - model[1].rare.count() < len(counts)
+    # The probabilities of all words at one place add up to one, but for words never seen.
+    alone = spark.createDataFrame([(w,) for w in [*counts, "w1400", "unseen"]], "text string")
+    got = {r.text: r.log_likelihood for r in likelihood.score_likelihood(alone, model).collect()}
+    assert len(got) == len(counts) + 1
+    assert 0.9 < sum(np.exp(got[w]) for w in counts) <= 1.0001
+    # Words of one class differ by their counts.
+    names, classes = [*counts, "unseen"], {}
+    for word, h in zip(names, likelihood.WordHasher()([" ".join(names)])[0]):
+        if h not in model[1].own:
+            classes.setdefault(h >> np.uint64(56), []).append(got[word] - np.log(counts.get(word, 0) + 1))
+    assert len(classes) > 100 and all(np.ptp(v) < 1e-3 for v in classes.values())
+
+
 def test_likelihood_gradient_equals_differences():
     rng = np.random.default_rng(0)
     flat = likelihood.first_weights().astype(np.float64)
