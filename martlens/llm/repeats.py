@@ -8,7 +8,9 @@ keep: every other one has a previous factor of that length.
 The corpus is too large for one suffix array, so suffixes are dealt to tasks first. The
 key of a suffix is the smallest hash of the short grams in its first ``length`` bytes;
 equal beginnings have equal keys. Neighbouring suffixes mostly share their key and travel
-as one run. Runs whose key occurs once are dropped before any text moves. Only the
+as one run. Runs whose key occurs once are dropped before any text moves, and of equal
+beginnings that a task holds together only the first moves, so that a passage which
+many texts share does not gather in one place. Only the
 depth of ``length`` bytes matters, so a task orders its suffixes by a fingerprint of
 that beginning.
 """
@@ -29,6 +31,8 @@ from martlens.llm.words import MIX
 GRAM = 32
 #: Suffixes handled at once, and the longest run of suffixes with one key.
 BLOCK, LONGEST_RUN = 1 << 18, 60_000
+#: Bytes of runs among which a task looks for the first of equal beginnings.
+TOGETHER = 1 << 21
 FACTORS = [np.uint64(f) for f in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93,
                                   0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3,
                                   0x589965CC75374CC3)]
@@ -91,6 +95,49 @@ def _unpack(table: pa.Table, kinds: dict[str, str]) -> list[np.ndarray]:
     return [np.frombuffer(b"".join(table.column(n).to_pylist()), k) for n, k in kinds.items()]
 
 
+def compare_runs(doc: np.ndarray, start: np.ndarray, n: np.ndarray, data: np.ndarray, length: int):
+    """For runs of ``n`` suffixes whose bytes follow each other in ``data``: each suffix's run,
+    its place in the run, and whether the same beginning stands earlier. Runs come in the
+    order of the corpus."""
+    n = n.astype(np.int64)
+    offset = np.cumsum(n + length - 1) - n - length + 1
+    order = np.lexsort((start, doc))
+    n, offset = n[order], offset[order]
+    run = np.repeat(np.arange(len(n)), n)
+    within = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
+    prints = np.concatenate([fingerprints(data[i:i + BLOCK + length - 1], length)
+                             for i in range(0, len(data) - length + 1, BLOCK)])
+    run = order[run]
+    prints = prints[np.repeat(offset, n) + within]
+    return run, within, has_previous_factor(prints, doc[run], start[run] + within)
+
+
+def stretches(marked: np.ndarray, run: np.ndarray, within: np.ndarray):
+    """Run, first place and length of each stretch of marked suffixes within one run."""
+    first, last = marked.copy(), marked.copy()
+    first[1:] &= ~marked[:-1] | (within[1:] == 0)
+    last[:-1] &= ~marked[1:] | (within[1:] == 0)
+    return run[first], within[first], within[last] - within[first] + 1
+
+
+def first_copies(runs: dict[str, np.ndarray], data: bytes, length: int):
+    """``runs`` (columns of RUN) without the suffixes whose beginning stands earlier among them,
+    the bytes of each, and the runs of those suffixes, whose ``start`` is -1 - start."""
+    run, within, later = compare_runs(runs["doc"], runs["start"], runs["n"],
+                                      np.frombuffer(data, np.uint8), length)
+    size = runs["n"] + length - 1
+    offset = np.cumsum(size) - size
+    found = []
+    for marked in (~later, later):
+        which, at, n = stretches(marked, run, within)
+        found.append({**{k: v[which] for k, v in runs.items()}, "start": runs["start"][which] + at, "n": n})
+        if marked is not later:
+            begin = offset[which] + at
+            pieces = [data[a:b] for a, b in zip(begin.tolist(), (begin + n + length - 1).tolist())]
+    found[1]["start"] = -1 - found[1]["start"]
+    return found[0], pieces, found[1]
+
+
 #: ``text`` is the CRC-32 of the text, which tells rows with one id apart.
 RUN = {"key": "<u8", "doc": "<i8", "text": "<u4", "start": "<i4", "n": "<u2"}
 
@@ -156,46 +203,49 @@ def repeated_passages(docs: DataFrame, length: int = 100, buckets: int | None =
     runs = runs.groupBy("doc").agg(F.collect_list(F.struct("text", "key", "start", "n")).alias("runs"))
 
     def fetch(batches):
+        found, data, size = [], [], 0
+
+        def send():
+            columns = {k: np.array(v, np.int64) for k, v in zip(("key", "doc", "text", "start", "n"), zip(*found))}
+            kept, pieces, later = first_copies(columns, b"".join(data), length)
+            # Later copies are settled, so they are spread by document and take no text along.
+            place = np.concatenate([kept["key"].view(np.uint64),
+                                    later["doc"].view(np.uint64) * MIX >> np.uint64(20)]) % np.uint64(buckets)
+            return _rows(place.astype(np.int64), buckets, {k: np.concatenate([kept[k], later[k]])
+                                                           for k in ("doc", "text", "start", "n")},
+                         RUN, pieces + [b""] * len(later["n"]))
+
         for batch in batches:
-            key, doc, crcs, start, n, data = [], [], [], [], [], []
             for name, text, runs in zip(*(batch.column(c).to_pylist() for c in range(3))):
+                if not runs:
+                    continue
                 raw = (text or "").encode("utf-8", "replace")
                 crc = zlib.crc32(raw)
-                for r in runs or []:
+                for r in runs:
                     if r["text"] != crc:
                         continue
-                    key.append(r["key"])
-                    doc.append(name)
-                    crcs.append(crc)
-                    start.append(r["start"])
-                    n.append(r["n"])
+                    found.append((r["key"], name, crc, r["start"], r["n"]))
                     data.append(raw[r["start"]:r["start"] + r["n"] + length - 1])
-            if key:
-                key = np.array(key, np.int64).view(np.uint64)
-                yield _rows((key % np.uint64(buckets)).astype(np.int64), buckets,
-                            {"doc": np.array(doc), "text": np.array(crcs), "start": np.array(start),
-                             "n": np.array(n)}, RUN, data)
+                    size += len(data[-1])
+                    if size >= TOGETHER:
+                        yield send()
+                        found, data, size = [], [], 0
+        if found:
+            yield send()
 
     def compare(table: pa.Table) -> pa.Table:
         doc, text, start, n = _unpack(table, {k: RUN[k] for k in ("doc", "text", "start", "n")})
         data = np.frombuffer(b"".join(table.column("data").to_pylist()), np.uint8)
-        n = n.astype(np.int64)
-        offset = np.cumsum(n + length - 1) - n - length + 1
-        order = np.lexsort((start, doc))                  # positions in the order of the corpus
-        n, offset = n[order], offset[order]
-        run = np.repeat(np.arange(len(n)), n)
-        within = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
-        prints = np.concatenate([fingerprints(data[i:i + BLOCK + length - 1], length)
-                                 for i in range(0, len(data) - length + 1, BLOCK)])
-        prints = prints[offset[run] + within]
-        later = has_previous_factor(prints, doc[order][run], start[order][run] + within)
-        first = later.copy()
-        first[1:] &= ~later[:-1] | (within[1:] == 0)
-        last = later.copy()
-        last[:-1] &= ~later[1:] | (within[1:] == 0)
-        at, to = start[order][run[first]] + within[first], start[order][run[last]] + within[last]
-        return pa.table({"doc": doc[order][run[first]], "text": text[order][run[first]].astype(np.int64),
-                         "start": at, "stop": to + length})
+        settled = start < 0
+        parts = [(doc[settled], text[settled], -1 - start[settled], n[settled].astype(np.int64))]
+        if not settled.all():
+            doc, text, start, n = (c[~settled] for c in (doc, text, start, n))
+            run, within, later = compare_runs(doc, start, n, data, length)
+            which, at, n = stretches(later, run, within)
+            parts.append((doc[which], text[which], start[which] + at, n))
+        doc, text, start, n = (np.concatenate(c) for c in zip(*parts))
+        return pa.table({"doc": doc, "text": text.astype(np.int64), "start": start.astype(np.int64),
+                         "stop": start + n + length - 1})
 
     # A left join, like the one that applies the result, so that Spark shuffles the texts once.
     return (docs.select("doc_id", "text").join(runs, F.col("doc_id") == F.col("doc"), "left")

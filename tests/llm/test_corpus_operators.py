@@ -69,6 +69,16 @@ def test_repeats_tell_rows_with_one_id_apart(spark):
         [(1, one), (1, one), (2, two), (2, "short"), (2, ""), (3, "."), (4, "None"), (4, "None")])
 
 
+def test_a_shared_passage_moves_once():
+    text, n = prose(32, 60).encode()[:250], 400
+    runs = {"key": np.full(n, 5), "doc": np.arange(n)[::-1], "text": np.zeros(n, np.int64),
+            "start": np.full(n, 7), "n": np.full(n, 151)}
+    kept, pieces, later = repeats.first_copies(runs, text * n, 100)
+    assert pieces == [text] and kept["doc"].tolist() == [0] and kept["start"].tolist() == [7]
+    assert sorted(later["doc"]) == list(range(1, n))
+    assert set(later["start"]) == {-8} and set(later["n"]) == {151}
+
+
 def test_secrets_equal_plain_patterns(spark):
     # Made-up credentials for this test; none of them is real.
     body = "a1B2c3D4e5F6g7H8i9J0k1L2m3N4o5"
