@@ -169,18 +169,16 @@ def repeat_purchase_interval(orders: DataFrame, customers: DataFrame) -> DataFra
     count once.  A person belongs to the state of their latest order, the first in
     alphabetical order if several share that time."""
     person = Window.partitionBy("customer_unique_id").orderBy("time", "order_id")
-    latest = F.max(F.struct("time")).alias("latest")
+    # One state for each of a person's times, so that no aggregate holds all of them.
+    state = F.min("customer_state").over(Window.partitionBy("customer_unique_id", "time"))
     placed = (orders.select("order_id", "customer_id", F.col("order_purchase_timestamp").alias("time"))
               .distinct()
               .join(customers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id")
-              .withColumn("days", F.date_diff("time", F.lag("time").over(person))))
-    states = F.collect_set(F.struct("time", "customer_state"))
+              .withColumn("days", F.date_diff("time", F.lag("time").over(person)))
+              .withColumn("customer_state", state))
     people = (placed.groupBy("customer_unique_id")
-              .agg(F.count(F.lit(1)).alias("n"), F.median("days").alias("days"), latest,
-                   states.alias("states")).where("n > 1")
-              .select("days", F.array_min(F.transform(
-                  F.filter("states", lambda s: s["time"] == F.col("latest.time")),
-                  lambda s: s["customer_state"])).alias("customer_state")))
+              .agg(F.count(F.lit(1)).alias("n"), F.median("days").alias("days"),
+                   F.max_by("customer_state", "time").alias("customer_state")).where("n > 1"))
     return people.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("repeat_customers"), F.median("days").alias("median_interval_days"),
         F.avg("days").alias("mean_interval_days"))

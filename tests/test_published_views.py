@@ -49,3 +49,16 @@ def test_repeat_purchase_interval(spark):
         "customer_id string, customer_unique_id string, customer_state string")
     got = [tuple(r) for r in repeat_purchase_interval(orders, customers).collect()]
     assert got == [("SP", 2, 2.25, 2.25)]  # medians 4.5 (2 and 7 days) and 0
+
+
+def test_purchase_interval_holds_no_list_of_orders(spark):
+    orders = spark.createDataFrame(
+        [("a", "c1", "2024-01-01"), ("b", "c2", "2024-01-03"), ("c", "c3", "2024-01-03"), ("d", "c4", None)],
+        "order_id string, customer_id string, t string").selectExpr(
+            "order_id", "customer_id", "CAST(t AS timestamp_ntz) AS order_purchase_timestamp")
+    customers = spark.createDataFrame(
+        [("c1", "p", "AC"), ("c2", "p", "SP"), ("c3", "p", "RJ"), ("c4", "p", "AC")],
+        "customer_id string, customer_unique_id string, customer_state string")
+    report = repeat_purchase_interval(orders, customers)
+    assert [(r.customer_state, r.repeat_customers) for r in report.collect()] == [("RJ", 1)]
+    assert "collect_" not in report._jdf.queryExecution().toString()
