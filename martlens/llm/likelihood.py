@@ -10,8 +10,8 @@ class a word has the share of its count, so the probabilities of all words add u
 The table of counts stays in Spark. Only words too frequent to be joined travel with the tasks.
 
 Training covers the whole corpus. In every round each task starts from the shared
-weights, trains on a random share of the words of all its documents, and the tasks'
-weights are averaged by the words they saw.
+weights, trains on its share of the words of all its documents, and the tasks' weights are
+averaged by the words they saw. Every word is predicted in one of the rounds.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlens.llm.frames import add_columns, bound_arrow_batches, text_chunks
-from martlens.llm.words import WordHasher
+from martlens.llm.words import MIX, WordHasher
 from martlens.session import checkpointed
 
 GROUPS, MEMBERS, VECTOR, HIDDEN = 32, 32, 12, 24
@@ -173,10 +173,16 @@ def gradient(flat: np.ndarray, ids: np.ndarray, around: np.ndarray) -> np.ndarra
     return grad
 
 
-def train(docs: DataFrame, text_col: str = "text", rounds: int = 2, share: float = 0.2,
-          batch: int = 512, rate: float = 0.004) -> tuple[np.ndarray, Vocabulary]:
-    """Weights trained on a random ``share`` of the words of every document, per round, and
-    the vocabulary of all documents."""
+def targets(counts: np.ndarray, turn: int, rounds: int) -> np.ndarray:
+    """The words to predict in round ``turn``, where texts have ``counts`` words each. A word's
+    round follows from its place in its text, so it has one however texts are batched."""
+    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.flatnonzero(((place + 1).astype(np.uint64) * MIX >> np.uint64(40)) % np.uint64(rounds) == turn)
+
+
+def train(docs: DataFrame, text_col: str = "text", rounds: int = 2, batch: int = 512,
+          rate: float = 0.004) -> tuple[np.ndarray, Vocabulary]:
+    """Weights trained on every word of every document, and the vocabulary of all documents."""
     vocabulary = count_words(docs, text_col)
     weights, own = first_weights(), vocabulary.own
     for turn in range(rounds):
@@ -187,8 +193,9 @@ def train(docs: DataFrame, text_col: str = "text", rounds: int = 2, share: float
             first, second, step, seen = np.zeros_like(flat), np.zeros_like(flat), 0, 0
             for table in batches:
                 for texts in text_chunks(table.column(0), 1_000_000):
-                    ids, around = contexts(*hasher(texts), own)
-                    masked = rng.permutation(np.flatnonzero(rng.random(len(ids)) < share))
+                    hashes, n_words = hasher(texts)
+                    ids, around = contexts(hashes, n_words, own)
+                    masked = rng.permutation(targets(n_words, turn, rounds))
                     for at in range(0, len(masked), batch):
                         pick = masked[at:at + batch]
                         g = gradient(flat, ids[pick], around[pick])

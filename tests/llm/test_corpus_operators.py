@@ -256,7 +256,7 @@ def test_likelihood_prefers_texts_like_the_corpus(spark):
         return " ".join(out)
 
     rows = [(i, follow(i)) for i in range(150)]
-    weights = likelihood.train(spark.createDataFrame(rows, "doc_id long, text string").repartition(2), share=0.5)
+    weights = likelihood.train(spark.createDataFrame(rows, "doc_id long, text string").repartition(2))
     shuffled = " ".join(random.Random(1).sample(follow(500).split(), 300))
     test = spark.createDataFrame([(1, follow(500)), (2, shuffled), (3, None), (4, "\n")], "doc_id long, text string")
     got = {r.doc_id: r for r in likelihood.score_likelihood(test, weights).collect()}
@@ -287,6 +287,12 @@ def test_every_word_has_its_own_likelihood(spark, monkeypatch):
     assert len(classes) > 100 and all(np.ptp(v) < 1e-3 for v in classes.values())
 
 
+def test_every_word_is_predicted_in_one_round():
+    counts = np.array([1000, 0, 1, 500])
+    rounds = [likelihood.targets(counts, turn, 3) for turn in range(3)]
+    assert sorted(np.concatenate(rounds)) == list(range(1501)) and min(map(len, rounds)) > 400
+
+
 def test_likelihood_gradient_equals_differences():
     rng = np.random.default_rng(0)
     flat = likelihood.first_weights().astype(np.float64)
