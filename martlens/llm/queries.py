@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.llm import (language_id, likelihood, near_texts, near_vectors, packing, piece_codec,
-                          quality, repeats, secret_scan, top_k)
+from martlens.llm import (filter_audit, language_id, likelihood, near_texts, near_vectors, packing,
+                          piece_codec, quality, repeats, resampling, secret_scan, top_k)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,3 +80,14 @@ def repeats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing passages of 100 bytes that occur earlier leaves of every document."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return repeats.repeat_report(docs).drop("text")
+
+
+def filter_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from the documents of each language, in every order."""
+    return filter_audit.audit_text_filters(_table(spark, data_dir, "documents"),
+                                           _table(spark, data_dir, "labels"))
+
+
+def resampling_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how close their words are to the benchmark texts."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
