@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlens.llm import (filter_audit, language_id, likelihood, near_texts, near_vectors, packing,
-                          piece_codec, quality, repeats, resampling, secret_scan, top_k)
+                          personal_data, piece_codec, quality, repeats, resampling,
+                          secret_scan, top_k)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,6 +83,12 @@ def repeats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.repeat_report(docs).drop("text")
 
 
+def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in every document."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return personal_data.scan_personal_data(docs, personal_data.fit(docs)).drop("text")
+
+
 def filter_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five text filters remove from the documents of each language, in every order."""
     return filter_audit.audit_text_filters(_table(spark, data_dir, "documents"),
