@@ -123,7 +123,7 @@ def live_files(spark: SparkSession, target: Target) -> DataFrame:
             .select("path", "length"))
 
 
-def _accepted_arrivals(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+def accepted_arrivals(batch: DataFrame, earlier: DataFrame) -> DataFrame:
     """One landed file per batch id not committed before this epoch: the
     earliest landed (then lowest path) when several deliver the same id."""
     arrivals = batch.select("batch_id", SOURCE_FILE, SOURCE_TIME).distinct()
@@ -137,7 +137,7 @@ def _write_epoch(spark: SparkSession, batch: DataFrame, epoch: int, target: Targ
     done = commits(spark, target)
     if done.where(F.col("epoch") == epoch).limit(1).count() > 0:
         return  # replay of an epoch committed before a restart
-    accepted = _accepted_arrivals(batch, done.where(F.col("epoch") < epoch)).persist()
+    accepted = accepted_arrivals(batch, done.where(F.col("epoch") < epoch)).persist()
     rows = batch.join(accepted, ["batch_id", SOURCE_FILE], "left_semi")
     attempt = uuid.uuid4().hex
     folder = f"epoch={epoch}/attempt={attempt}"
@@ -233,7 +233,7 @@ def read_with_pending(spark: SparkSession, target: Target, landing: str,
               .withColumn(SOURCE_TIME, F.col("_metadata.file_modification_time")))
     pending_files = (landed.select("batch_id", SOURCE_FILE, SOURCE_TIME).distinct()
                      .join(done.select(SOURCE_FILE).distinct(), SOURCE_FILE, "left_anti"))
-    chosen = _accepted_arrivals(pending_files, done)
+    chosen = accepted_arrivals(pending_files, done)
     pending = landed.join(chosen, ["batch_id", SOURCE_FILE], "left_semi")
     return read_target(spark, target, schema, done).unionByName(pending.select(*schema.fieldNames()))
 
