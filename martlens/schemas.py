@@ -70,6 +70,12 @@ QUERY_LOG = _schema(
     ("event_time", TS), ("type", S), ("query", S), ("query_duration_ms", T.LongType()),
     ("memory_usage", T.LongType()), ("read_rows", T.LongType()), ("read_bytes", T.LongType()))
 
+# Order lines with what hangs on them, as stored by ``plans.order_lines``.
+ORDER_LINES = _schema(
+    ("order_id", S), ("order_item_id", I), ("purchase_month", S), ("order_status", S),
+    ("customer_unique_id", S), ("customer_state", S), ("seller_state", S), ("category_name", S),
+    ("price", MONEY), ("freight_value", MONEY), ("missing", S))
+
 # The nine marketplace tables in load order, keyed by their table names.
 MARKETPLACE = {
     "geolocation": GEOLOCATION,
