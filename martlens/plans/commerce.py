@@ -146,13 +146,12 @@ def approx_state_unique_customers(orders: DataFrame, customers: DataFrame,
                   "customer_id"))
     # Aggregated apart: one aggregation of an exact distinct count and a sketch
     # would build a sketch for every order.
-    rows = rows.withColumn("state", F.coalesce("customer_state", F.lit("")))
-    known = F.first("customer_state").alias("customer_state")
-    exact = rows.groupBy("state").agg(F.countDistinct("order_id").alias("delivered_orders"))
-    estimate = rows.groupBy("state").agg(
-        known, F.approx_count_distinct("customer_unique_id", rsd).alias("approx_unique_customers"))
-    return (exact.join(estimate, "state")
-            .select(F.col("customer_state").alias("state"), F.col("delivered_orders").cast("bigint"),
+    exact = rows.groupBy(F.col("customer_state").alias("state")).agg(
+        F.countDistinct("order_id").alias("delivered_orders"))
+    estimate = rows.groupBy("customer_state").agg(
+        F.approx_count_distinct("customer_unique_id", rsd).alias("approx_unique_customers"))
+    return (exact.join(estimate, F.col("state").eqNullSafe(F.col("customer_state")))
+            .select("state", F.col("delivered_orders").cast("bigint"),
                     F.col("approx_unique_customers").cast("double")))
 
 
@@ -177,6 +176,20 @@ def preview(df: DataFrame, k: int = 5) -> DataFrame:
     return df.limit(k)
 
 
+def preview_values(sources: dict[str, tuple[DataFrame, int]]) -> DataFrame:
+    """The first rows of each source, as many as given with it, in its order, with one row per value:
+    ``source``, ``row_no`` from 1, ``column_name`` and ``value`` as text, null staying null."""
+    shown = []
+    for name, (df, k) in sources.items():
+        cells = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"))
+                          for c in df.columns))
+        # A limited result is one partition in order, so its row ids count from 0.
+        shown.append(df.limit(k).withColumn("_row", F.monotonically_increasing_id())
+                     .select(F.lit(name).alias("source"), (F.col("_row") + 1).cast("int").alias("row_no"),
+                             F.inline(cells)))
+    return reduce(DataFrame.unionByName, shown)
+
+
 # -- jobs over a data folder -------------------------------------------------
 
 def load_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,21 +7,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlens.operators.layout import compact
-from martlens.sources.catalog import publish_view
+from martlens.sources.catalog import create_view, ensure_database, fresh_table
 from martlens.streaming.ingest import Target, live_files, read_target
 
 TARGET_BYTES = 128 * 1024 * 1024
 
 
-def compact_target(spark: SparkSession, target: Target, table_name: str, dst: str,
+def compact_target(spark: SparkSession, target: Target, database: str, table_name: str, dst: str,
                    keys: tuple[str, ...] = ("int_col",), target_bytes: int = TARGET_BYTES
                    ) -> tuple[DataFrame, str]:
     """Compact the committed rows of an ingest target into ``dst`` (files of
     about ``target_bytes``, sorted by ``keys``), verify the row count, and
-    only then point ``table_name`` at the new files.  Returns the compacted
-    table and its location."""
-    source = read_target(spark, target)
-    publish_view(source, table_name)
-    compacted = compact(spark, source, live_files(spark, target), dst, keys, target_bytes)
-    publish_view(compacted, table_name)
-    return spark.table(table_name), dst
+    only then point ``table_name`` at the new files, for every session: the name
+    is a permanent view of ``database``, replaced in one step.  Returns the
+    compacted table and its location."""
+    compact(spark, read_target(spark, target), live_files(spark, target), dst, keys, target_bytes)
+    ensure_database(spark, database)
+    create_view(spark, database, table_name, f"SELECT * FROM parquet.`{dst}`")
+    return fresh_table(spark, f"`{database}`.`{table_name}`"), dst

@@ -16,10 +16,13 @@ from pyspark.sql import types as T
 
 from martlens.functions.dates import timestamp_ntz
 from martlens.operators.checks import row_counts
+from martlens.plans import marts
+from martlens.plans.commerce import preview_values
 from martlens.plans.mart_views import MART_VIEWS
 from martlens.schemas import MARKETPLACE, ORDER_REVIEWS, PERSONS
 from martlens.session import shared_root
 from martlens.sources import catalog, delimited
+from martlens.sources.tables import read_tables
 
 PREVIEW_ROWS = 10
 # Malformed review records, kept whole as their raw text.
@@ -83,6 +86,18 @@ def build_marts(spark: SparkSession, files: dict[str, str], database: str, root:
         .select(F.lit(name).alias("view_name"), "row_count") for name, view in views.items()])
 
 
+def view_totals(spark: SparkSession, database: str) -> DataFrame:
+    """Per mart view, as this session finds the tables now: ``row_count``, and ``counted``, the sum
+    of the orders (or item rows) that its rows stand for."""
+    totals = []
+    for name in MART_VIEWS:
+        view = catalog.fresh_table(spark, qualified(database, name))
+        orders = "orders_handled" if "orders_handled" in view.columns else "total_orders"
+        totals.append(view.agg(F.count("*").alias("row_count"), F.coalesce(F.sum(orders), F.lit(0)).alias("counted"))
+                      .select(F.lit(name).alias("view_name"), "row_count", "counted"))
+    return reduce(DataFrame.unionByName, totals)
+
+
 def read_reviews_raw(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The review file read as raw delimited text, one row per record."""
     return delimited.read_raw(spark, path, ORDER_REVIEWS)
@@ -123,6 +138,14 @@ def insert_persons_with_defaults(spark: SparkSession, rows: DataFrame, database:
     return spark.table(qualified(database, "persons"))
 
 
+def marketplace_previews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five rows of every marketplace table and the first ten of every mart."""
+    tables = {name: (df, 5) for name, df in read_tables(spark, data_dir, *MARKETPLACE).items()}
+    jobs = dict(zip(MART_VIEWS, (marts.monthly_sales_job, marts.state_ranking_job, marts.seller_performance_job,
+                                 marts.delivery_performance_job, marts.category_analysis_job)))
+    return preview_values(tables | {name: (job(spark, data_dir), PREVIEW_ROWS) for name, job in jobs.items()})
+
+
 def register_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the marketplace tables (if missing) and list their columns;
     the stored tables must have exactly the declared schemas."""

@@ -73,6 +73,8 @@ def create_view(spark: SparkSession, database: str, name: str, sql: str) -> None
         spark.catalog.setCurrentDatabase(before)
 
 
-def publish_view(df: DataFrame, name: str) -> None:
-    """Publish a lazy query under ``name``; it is recomputed on every read."""
-    df.createOrReplaceTempView(name)
+def fresh_table(spark: SparkSession, qualified_name: str) -> DataFrame:
+    """A table or view with every file that is there now. A session remembers the file lists of the
+    tables it has read, so one that read before another session's append misses the new files."""
+    spark.catalog.refreshTable(qualified_name)
+    return spark.table(qualified_name)

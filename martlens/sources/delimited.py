@@ -38,11 +38,15 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -
 
 def raw_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The records of raw delimited files as text in ``value``, without the first line of
-    each file, whatever it says, and without empty records.  The reader is told a separator
-    and quotes that no text holds, so each line stays whole."""
-    return (spark.read.schema("value string").option("header", True).option("enforceSchema", True)
-            .option("sep", "\u0001\u0002\u0001").option("quote", "").option("escape", "")
-            .option("maxCharsPerColumn", -1).csv(path).where(F.col("value") != ""))
+    each file, whatever it says, and without records that have no character.
+
+    Lines are numbered by input split and place. The smallest number in a file's first split is
+    its first line; those numbers, one per file, are broadcast and left out."""
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("_file"),
+        (F.col("_metadata.file_block_start") == 0).alias("_opens"), F.monotonically_increasing_id().alias("_line"))
+    first = lines.where("_opens").groupBy("_file").agg(F.min("_line").alias("_line"))
+    return lines.join(F.broadcast(first.select("_line")), "_line", "left_anti").where("value != ''").select("value")
 
 
 def _field(fields: Column, i: int, dtype: T.DataType) -> Column:
