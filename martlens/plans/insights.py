@@ -142,6 +142,34 @@ def installment_mix_by_state_job(spark: SparkSession, data_dir: str) -> DataFram
     return installment_mix_by_state(t["order_payments"], t["shop_orders"], t["customers"])
 
 
+def categories_bought_together(items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
+    """Pairs of product categories that share an order, with the orders that hold both and each, and
+    ``lift``: how much more often they meet than if orders held them independently.
+
+    Orders are reduced to their set of categories, and equal sets to one row with a count, before
+    sets are split into pairs. So the pairs depend on the number of different baskets, not of orders.
+    """
+    named = (products.where(F.col("product_category_name").isNotNull())
+             .join(translation, "product_category_name", "left")
+             .select("product_id", F.coalesce("product_category_name_english", "product_category_name")
+                     .alias("category")))
+    baskets = (items.select("order_id", "product_id").distinct().join(named, "product_id")
+               .groupBy("order_id").agg(F.sort_array(F.collect_set("category")).alias("basket"))
+               .groupBy("basket").agg(F.count("*").alias("n")))
+    single = baskets.select(F.explode("basket").alias("category"), "n").groupBy("category").agg(F.sum("n").alias("n"))
+    pair = lambda c, i: F.transform(F.slice("basket", i + 2, F.size("basket")), lambda d: F.struct(c.alias("a"), d.alias("b")))
+    pairs = (baskets.where(F.size("basket") > 1)
+             .select(F.explode(F.flatten(F.transform("basket", pair))).alias("p"), "n")
+             .groupBy(F.col("p.a").alias("category_a"), F.col("p.b").alias("category_b"))
+             .agg(F.sum("n").alias("orders_together")))
+    orders = baskets.select(F.sum("n")).scalar()
+    of = lambda side: single.select(F.col("category").alias(f"category_{side}"), F.col("n").alias(f"orders_{side}"))
+    return (pairs.join(of("a"), "category_a").join(of("b"), "category_b")
+            .select("category_a", "category_b", "orders_together", "orders_a", "orders_b",
+                    (F.col("orders_together").cast("double") * orders / (F.col("orders_a") * F.col("orders_b")))
+                    .alias("lift")))
+
+
 def review_response_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_response_times(read_tables(spark, data_dir, "order_reviews")["order_reviews"])
 
@@ -187,3 +215,8 @@ def repeat_purchase_interval(orders: DataFrame, customers: DataFrame) -> DataFra
 def repeat_purchase_interval_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir, "shop_orders", "customers")
     return repeat_purchase_interval(t["shop_orders"], t["customers"])
+
+
+def categories_bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir, "order_items", "products", "product_category_translation")
+    return categories_bought_together(*t.values())

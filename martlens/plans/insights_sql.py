@@ -84,3 +84,18 @@ SELECT customer_state, payment_installments, CAST(n AS BIGINT) AS payments,
        {half_up('10000 * vc', 'tc', 2)} AS state_value_share_percent
 FROM t ORDER BY customer_state NULLS LAST, payment_installments NULLS LAST
 """
+
+CATEGORIES_BOUGHT_TOGETHER_SQL = """
+WITH held AS (
+  SELECT DISTINCT i.order_id, coalesce(t.product_category_name_english, p.product_category_name) AS category
+  FROM order_items i JOIN products p USING (product_id)
+  LEFT JOIN product_category_translation t USING (product_category_name)
+  WHERE p.product_category_name IS NOT NULL
+), single AS (SELECT category, count(*) AS n FROM held GROUP BY category)
+SELECT a.category AS category_a, b.category AS category_b, count(*) AS orders_together,
+       any_value(x.n) AS orders_a, any_value(y.n) AS orders_b,
+       count(*) * (SELECT count(DISTINCT order_id) FROM held)::DOUBLE / (any_value(x.n) * any_value(y.n)) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.category < b.category
+JOIN single x ON x.category = a.category JOIN single y ON y.category = b.category
+GROUP BY ALL
+"""

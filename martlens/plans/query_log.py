@@ -8,8 +8,9 @@ single large task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlens.sources.tables import read_table
@@ -48,6 +49,39 @@ def query_timing_summary(log: DataFrame, names: Sequence[str] = PERSON_TABLES, k
         F.col("mean_duration_ms").cast("double"), F.col("mean_read_rows").cast("double"))
 
 
+def query_shape(query: Column) -> Column:
+    """Query text without its literals: quoted text, numbers and lists of them become ``?``, A-Z is
+    lower-cased, and white space is made single and dropped beside commas and parentheses.
+
+    A doubled quote inside quoted text splits it into neighbours, which are joined again. Unclosed
+    text runs to the end. The patterns never nest a repetition, so long lists need no deep stack.
+    """
+    steps = [(r"'[^']*(?:'|\z)", "'"), ("'+", "?"), ("[A-Z]+", None),
+             (r"(?<![a-z0-9_])[0-9]+(?:\.[0-9]+)?(?![a-z0-9_])", "?"),
+             (r"[ \t\r\n]+", " "), (r" ?([,()]) ?", "$1"), (r"(?<=\?),\?", ""), (r"(?<=\(\?\)),\(\?\)", "")]
+    for pattern, replacement in steps:
+        query = (F.translate(query, ascii_uppercase, ascii_lowercase) if replacement is None
+                 else F.regexp_replace(query, pattern, replacement))
+    return F.btrim(query, F.lit(" ;"))
+
+
+def query_shape_costs(log: DataFrame) -> DataFrame:
+    """Ended queries by shape: how many finished and failed, their total time and rows read, and the
+    most memory that one of them took."""
+    finished = F.col("type") == FINISHED
+    return (log.where(F.col("type") != "QueryStart")
+            .select(query_shape(F.col("query")).alias("shape"), finished.alias("finished"), "query_duration_ms",
+                    "read_rows", "memory_usage")
+            .groupBy("shape")
+            .agg(F.count_if("finished").alias("finished"), F.count_if(~F.col("finished")).alias("failed"),
+                 F.sum("query_duration_ms").alias("total_duration_ms"), F.sum("read_rows").alias("total_read_rows"),
+                 F.max("memory_usage").alias("max_memory_usage")))
+
+
+def query_shape_costs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return query_shape_costs(read_table(spark, data_dir, "query_log"))
+
+
 def recent_queries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return recent_queries(read_table(spark, data_dir, "query_log"))
 
