@@ -59,8 +59,10 @@ def token_pieces(docs: DataFrame, vocabulary_path: str | None = None, capacity:
     with the tasks. Where a text spells a special token out, it gets that token's id, as the
     ``tokenizers`` library gives it.
     """
-    ranks, special = read_vocabulary(
-        vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    ranks, special = read_vocabulary(path)
+    with open(path, encoding="utf-8") as handle:
+        definition = handle.read()
     bound_arrow_batches(docs.sparkSession)
 
     def run(batches):
@@ -68,10 +70,19 @@ def token_pieces(docs: DataFrame, vocabulary_path: str | None = None, capacity:
 
         encoding = tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=ranks,
                                      special_tokens=special)
+
+        def encode(text: str) -> np.ndarray:
+            try:
+                return encoding.encode_to_numpy(text, allowed_special="all")
+            except ValueError:  # about a million white-space characters in a row are too many for it
+                from tokenizers import Tokenizer
+
+                return np.array(Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids)
+
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4")
+                ids = np.append(encode(text or ""), END_ID).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 starts = [0, *range(first, len(ids), capacity)]
                 rows += [(doc, k, a, b - a, zlib.crc32(ids[a:b].tobytes()))
