@@ -180,8 +180,8 @@ def targets(counts: np.ndarray, turn: int, rounds: int) -> np.ndarray:
     return np.flatnonzero(((place + 1).astype(np.uint64) * MIX >> np.uint64(40)) % np.uint64(rounds) == turn)
 
 
-def train(docs: DataFrame, text_col: str = "text", rounds: int = 2, batch: int = 512,
-          rate: float = 0.004) -> tuple[np.ndarray, Vocabulary]:
+def train(docs: DataFrame, text_col: str = "text", rounds: int = 2, batch: int = 4096,
+          rate: float = 0.02) -> tuple[np.ndarray, Vocabulary]:
     """Weights trained on every word of every document, and the vocabulary of all documents."""
     vocabulary = count_words(docs, text_col)
     weights, own = first_weights(), vocabulary.own
