@@ -95,9 +95,9 @@ def _gradients(params: list[np.ndarray], rows: np.ndarray, labels: np.ndarray) -
 
 
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-        label_col: str = "lang", per_language: int = 800, windows_each: int = 4) -> ByteNetwork | None:
-    """A network trained on at most ``per_language`` texts of each label, chosen by a hash of
-    their id, and ``windows_each`` windows spread over each text. None without labels."""
+        label_col: str = "lang", per_language: int = 800) -> ByteNetwork | None:
+    """A network trained on all windows of at most ``per_language`` texts of each label, chosen by
+    a hash of their id. None without labels."""
     rank = Window.partitionBy(label_col).orderBy(F.xxhash64(id_col), id_col)
     sample = (labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
               .select(id_col, label_col)
@@ -107,7 +107,6 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     for r in (labelled.join(F.broadcast(sample), id_col).orderBy(id_col)
               .select(label_col, text_col).toLocalIterator()):
         cut = windows_of(r[1])
-        cut = cut[np.unique(np.linspace(0, len(cut) - 1, windows_each).astype(int))]
         rows.append(cut)
         labels += [r[0]] * len(cut)
     if not rows:

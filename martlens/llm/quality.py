@@ -130,9 +130,9 @@ def _gradients(model: BagModel, x: np.ndarray, counts: np.ndarray, labels: np.nd
 
 
 def fit(labelled: DataFrame, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-        label_col: str = "quality", sample: int = 3000, passages_each: int = 24) -> BagModel | None:
-    """A model trained on at most ``sample`` labelled documents, chosen by a hash of their
-    id, and at most ``passages_each`` passages spread over each. None without labels.
+        label_col: str = "quality", sample: int = 3000) -> BagModel | None:
+    """A model trained on all passages of at most ``sample`` labelled documents, chosen by a hash
+    of their id. None without labels.
     ``labelled`` has the id and the label (0 or 1), ``docs`` the id and the text."""
     chosen = (labelled.where(F.col(label_col).isNotNull())
               .select(id_col, F.col(label_col).alias("_label"))
@@ -141,8 +141,7 @@ def fit(labelled: DataFrame, docs: DataFrame, id_col: str = "doc_id", text_col:
     for r in (docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).orderBy(id_col)
               .select("_label", text_col).toLocalIterator()):
         rows = passages(r[1] or "")
-        rows = rows[np.unique(np.linspace(0, len(rows) - 1, passages_each).astype(int))]
-        bags.append(encode(rows))
+        bags.append(np.concatenate([encode(rows[i:i + 256]) for i in range(0, len(rows), 256)]))
         labels.append(r[0])
     return train(bags, np.array(labels, np.float32)) if bags else None
 
