@@ -119,11 +119,6 @@ def contexts(hashes: np.ndarray, counts: np.ndarray, own: np.ndarray = np.zeros(
     return ids, np.stack([padded[place + k] for k in AROUND], axis=1)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
-
-
 def _hidden(params, around):
     vectors, weight, bias, *_ = params
     x = vectors[around].reshape(len(around), -1)
@@ -132,22 +127,38 @@ def _hidden(params, around):
     return x, h
 
 
-def _by_group(ids: np.ndarray):
-    """Positions of the words of each group that occurs."""
-    order = np.argsort(ids, kind="stable")
-    bounds = np.searchsorted(ids[order], np.arange(GROUPS + 1) * MEMBERS)
-    for g in range(GROUPS):
-        if bounds[g] < bounds[g + 1]:
-            yield g, order[bounds[g]:bounds[g + 1]]
+def _log_chosen(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log-softmax of each column of ``x`` in its row ``chosen``. Overwrites ``x``."""
+    x -= x.max(axis=0)
+    found = x[chosen, np.arange(len(chosen))]
+    return found - np.log(np.exp(x, out=x).sum(axis=0))
+
+
+def _softmax_error(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The softmax of each column of ``x`` less 1 in its row ``chosen``, in place of ``x``."""
+    x -= x.max(axis=0)
+    np.exp(x, out=x)
+    x /= x.sum(axis=0)
+    x[chosen, np.arange(len(chosen))] -= 1
+    return x
+
+
+def _groups(ids: np.ndarray):
+    """Each group that occurs, and the range of its words in the sorted ``ids``."""
+    bounds = np.searchsorted(ids, np.arange(GROUPS + 1) * MEMBERS)
+    return [(g, slice(a, b)) for g, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
 
 
 def log_probabilities(flat: np.ndarray, ids: np.ndarray, around: np.ndarray) -> np.ndarray:
     """The log-probability of each id given the ids around it."""
-    params = unpack(flat)
-    _, h = _hidden(params, around)
-    out = _log_softmax(h @ params[3])[np.arange(len(ids)), ids // MEMBERS]
-    for g, at in _by_group(ids):
-        out[at] += _log_softmax(h[at] @ params[4][g])[np.arange(len(at)), ids[at] % MEMBERS]
+    params, order = unpack(flat), np.argsort(ids, kind="stable")
+    ids = ids[order]
+    _, h = _hidden(params, around[order])
+    found = _log_chosen(params[3].T @ h.T, ids // MEMBERS)
+    for g, part in _groups(ids):
+        found[part] += _log_chosen(params[4][g].T @ h[part].T, ids[part] % MEMBERS)
+    out = np.empty_like(found)
+    out[order] = found
     return out
 
 
@@ -155,21 +166,21 @@ def gradient(flat: np.ndarray, ids: np.ndarray, around: np.ndarray) -> np.ndarra
     """Gradient of the mean negative log-probability."""
     params, grad, n = unpack(flat), np.zeros_like(flat), len(ids)
     d_vectors, d_weight, d_bias, d_group, d_member = unpack(grad)
+    order = np.argsort(ids, kind="stable")
+    ids, around = ids[order], around[order]
     x, h = _hidden(params, around)
-    error = np.exp(_log_softmax(h @ params[3]))
-    error[np.arange(n), ids // MEMBERS] -= 1
-    d_group[:] = h.T @ error / n
-    d_h = error @ params[3].T
-    for g, at in _by_group(ids):
-        error = np.exp(_log_softmax(h[at] @ params[4][g]))
-        error[np.arange(len(at)), ids[at] % MEMBERS] -= 1
-        d_member[g] = h[at].T @ error / n
-        d_h[at] += error @ params[4][g].T
+    error = _softmax_error(params[3].T @ h.T, ids // MEMBERS)
+    d_group[:] = (error @ h).T / n
+    d_h = error.T @ params[3].T
+    for g, part in _groups(ids):
+        error = _softmax_error(params[4][g].T @ h[part].T, ids[part] % MEMBERS)
+        d_member[g] = (error @ h[part]).T / n
+        d_h[part] += error.T @ params[4][g].T
     d_raw = d_h[:, :-1] * (1 - h[:, :-1] ** 2) / n
     d_weight[:], d_bias[:] = x.T @ d_raw, d_raw.sum(axis=0)
-    d_x = (d_raw @ params[1].T).reshape(-1, VECTOR)
+    d_x, near = (params[1] @ d_raw.T).reshape(len(AROUND), VECTOR, n), around.T.ravel()
     for k in range(VECTOR):
-        d_vectors[:, k] = np.bincount(around.ravel(), d_x[:, k], minlength=WORDS + 1)
+        d_vectors[:, k] = np.bincount(near, d_x[:, k].ravel(), minlength=WORDS + 1)
     return grad
 
 
