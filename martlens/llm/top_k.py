@@ -1,10 +1,11 @@
 """Exact top-k inner products by reading sorted lists without random access.
 
-Every component has a list of the vectors sorted by its value. A query reads each list
-from the end where its products are largest. What it has read of a vector, with the best
-and the worst that the unread lists can still add, bounds the vector's score. Vectors
-whose upper bound is below the k-th best lower bound cannot qualify; once few others are
-left, their scores are resolved.
+Every component has a list of the vectors sorted by its value. Queries read all lists in
+step, from both ends inwards, since a product is largest at one end or the other. What was
+read of a vector, with the least and the most that its unread products can be, bounds its
+score from both sides. Reading stops once no vector outside those seen can reach the k-th
+best lower bound. Of the vectors seen, those whose upper bound reaches it have their scores
+resolved.
 
 Queries and vectors meet in blocks of bounded size, one task each, and a query's best of
 all blocks are merged.
@@ -19,8 +20,61 @@ from pyspark.sql import functions as F
 
 from martlens.llm.vectors import matrix, usable
 
-#: Shares of each list read before the bounds are compared again.
-DEPTHS = (0.25, 0.5, 0.75)
+#: Each list is read in so many steps, with a look at the bounds after each.
+STEPS = 8
+#: Queries that read the lists together.
+TOGETHER = 128
+
+
+class SortedLists:
+    """The vectors of a block as one sorted list per component.
+
+    ``entries_read`` and ``scores_resolved`` count the work done so far.
+    """
+
+    def __init__(self, vectors: np.ndarray):
+        self.vectors = vectors
+        self.order = np.argsort(vectors, axis=0).T.copy()
+        self.values = np.take_along_axis(vectors.T, self.order, 1)
+        self.entries_read = self.scores_resolved = 0
+
+    def candidates(self, queries: np.ndarray, k: int) -> np.ndarray:
+        """For each vector and query (a column each), whether the vector can be among the
+        ``k`` best."""
+        n, width = self.vectors.shape
+        ends = self.values[:, [0, -1], None] * queries.T[:, None]
+        least, most = ends.min(1), ends.max(1)
+        lower = np.repeat(least.sum(0)[None], n, 0)
+        unread = np.ones((n, width), lower.dtype)
+        half, top = -(-n // 2), max(n - k, 0)
+        step = -(-half // STEPS)
+        for at in range(0, half, step):
+            to = min(at + step, half)
+            for j in range(width):
+                for part in (slice(at, to), slice(max(to, n - to), n - at)):
+                    rows = self.order[j, part]
+                    gain = self.values[j, part, None] * queries[:, j]
+                    gain -= least[j]
+                    gain += lower[rows]
+                    lower[rows] = gain
+                    unread[rows, j] = 0
+                    self.entries_read += len(rows)
+            ends = self.values[:, [to - 1, n - to], None] * queries.T[:, None]
+            most = ends.max(1)
+            kth = np.partition(lower.T.copy(), top)[:, top]
+            if n > k and (most.sum(0) < kth).all():
+                break
+        return lower + unread @ (most - least) >= (kth if n > k else -np.inf)
+
+    def best(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, row and score of every candidate."""
+        query, row = np.nonzero(self.candidates(queries, k).T)
+        self.scores_resolved += len(row)
+        score = np.empty(len(row), np.int64)
+        for at in range(0, len(row), 100_000):
+            part = slice(at, at + 100_000)
+            score[part] = np.einsum("ij,ij->i", self.vectors[row[part]], queries[query[part]])
+        return query, row, score
 
 
 def best_of_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray,
@@ -28,34 +82,18 @@ def best_of_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray,
     """``query, id, score`` of every query's k best vectors with another id than its own,
     ties to the smaller id."""
     most = np.abs(vectors).max(initial=0) * np.abs(queries).max(initial=0) * vectors.shape[1]
-    kind = np.float32 if most < 2 ** 24 else np.float64  # sums of whole numbers stay exact
-    x = vectors.astype(kind)
-    up, down = (part(queries, 0).astype(kind).T for part in (np.maximum, np.minimum))
-    n, lists = len(x), np.sort(x, axis=0)
-    possible = np.ones((n, queries.shape[0]), bool)
-    for depth in DEPTHS if n > 8 * k else ():
-        read = int(n * depth)
-        high, low = lists[n - read], lists[read - 1]
-        upper = np.maximum(x, high) @ up + np.minimum(x, low) @ down
-        lower = np.where(x >= high, x, lists[0]) @ up + np.where(x <= low, x, lists[-1]) @ down
-        # One more than k, since the query's own vector may be among the best.
-        possible = upper >= np.partition(lower, n - k - 1, axis=0)[n - k - 1]
-        if possible.mean() < 0.02:
-            break
-    found = []
-    for q in range(0, queries.shape[0], 64):
-        who, row = np.nonzero(possible[:, q:q + 64].T)
-        who += q
+    kind = np.float32 if most < 2 ** 22 else np.float64  # sums of whole numbers stay exact
+    lists, found = SortedLists(vectors.astype(kind)), []
+    own = np.unique(ids, return_counts=True)[1].max()  # a query's own rows may be among the best
+    for at in range(0, len(queries), TOGETHER):
+        who, row, score = lists.best(queries[at:at + TOGETHER].astype(kind), k + own)
+        who += at
         other = ids[row] != query_ids[who]
-        who, row, score = who[other], row[other], np.empty(other.sum(), np.int64)
-        for at in range(0, len(row), 100_000):
-            part = slice(at, at + 100_000)
-            score[part] = np.einsum("ij,ij->i", vectors[row[part]], queries[who[part]])
-        order = np.lexsort((ids[row], -score, who))
+        who, near, score = who[other], ids[row[other]], score[other]
+        order = np.lexsort((near, -score, who))
         who = who[order]
-        place = np.arange(len(who)) - np.searchsorted(who, who)
-        order = order[place < k]
-        found.append((query_ids[who[place < k]], ids[row[order]], score[order]))
+        first = np.arange(len(who)) - np.searchsorted(who, who) < k
+        found.append((query_ids[who[first]], near[order[first]], score[order[first]]))
     return tuple(np.concatenate(c) for c in zip(*found))
 
 
