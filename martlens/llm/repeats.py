@@ -10,9 +10,12 @@ key of a suffix is the smallest hash of the short grams in its first ``length``
 equal beginnings have equal keys. Neighbouring suffixes mostly share their key and travel
 as one run. Runs whose key occurs once are dropped before any text moves, and of equal
 beginnings that a task holds together only the first moves, so that a passage which
-many texts share does not gather in one place. Only the
-depth of ``length`` bytes matters, so a task orders its suffixes by a fingerprint of
-that beginning.
+many texts share does not gather in one place.
+
+A task orders its suffixes by their bytes, to a depth of ``length``: first by a few, then
+twice as many at a time, and only where suffixes still tie. Equal beginnings stand side by
+side in the order of the corpus. So a suffix has a previous factor of that length exactly if
+the previous smaller position beside it begins alike; a next smaller one cannot exist.
 """
 
 from __future__ import annotations
@@ -31,8 +34,11 @@ from martlens.llm.words import MIX
 GRAM = 32
 #: Suffixes handled at once, and the longest run of suffixes with one key.
 BLOCK, LONGEST_RUN = 1 << 18, 60_000
-#: Bytes of runs among which a task looks for the first of equal beginnings.
-TOGETHER = 1 << 21
+#: Bytes of runs whose suffixes a task orders together. Up to 2 ** 21, two ranks and a position
+#: fit into one number, which sorts fastest.
+TOGETHER = 2_000_000
+#: Bytes of text for each bucket that suffixes are dealt to, and the parts of a bucket.
+BUCKET, PARTS = 1 << 24, 256
 FACTORS = [np.uint64(f) for f in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93,
                                   0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3,
                                   0x589965CC75374CC3)]
@@ -77,12 +83,12 @@ def suffix_runs(data: np.ndarray, valid: np.ndarray, length: int):
     return [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.uint64)] * 4
 
 
-def _rows(buckets: np.ndarray, n_buckets: int, columns: dict[str, np.ndarray], kinds: dict[str, str],
+def _rows(buckets: np.ndarray, columns: dict[str, np.ndarray], kinds: dict[str, str],
           data: np.ndarray | None = None) -> pa.RecordBatch:
     """One row per bucket with the packed values of its entries."""
     order = np.argsort(buckets, kind="stable")
-    edges = np.searchsorted(buckets[order], np.arange(n_buckets + 1))
-    parts = [(b, order[edges[b]:edges[b + 1]]) for b in range(n_buckets) if edges[b] < edges[b + 1]]
+    present, edges = np.unique(buckets[order], return_index=True)
+    parts = list(zip(present.tolist(), np.split(order, edges[1:])))
     out = {"bucket": pa.array([b for b, _ in parts], pa.int32())}
     for name, values in columns.items():
         out[name] = pa.array([values[p].astype(kinds[name]).tobytes() for _, p in parts], pa.binary())
@@ -95,6 +101,53 @@ def _unpack(table: pa.Table, kinds: dict[str, str]) -> list[np.ndarray]:
     return [np.frombuffer(b"".join(table.column(n).to_pylist()), k) for n, k in kinds.items()]
 
 
+def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """The rank of every position's next ``length`` bytes among all, in byte order. Equal bytes
+    have equal ranks. Positions with fewer bytes left have no meaningful rank."""
+    n = len(data)
+    size = min((64 - n.bit_length()) // 8, length)
+    bits = np.uint64(n.bit_length())
+    mask = (np.uint64(1) << bits) - np.uint64(1)
+    padded = np.concatenate([data, np.zeros(size, np.uint8)])
+    key = np.zeros(n, np.uint64)
+    for i in range(size):
+        key <<= np.uint64(8)
+        key |= padded[i:i + n]
+    key <<= bits
+    key |= np.arange(n, dtype=np.uint64)
+    key.sort()
+    at = (key & mask).astype(np.int64)
+    key >>= bits
+    rank, base = np.zeros(n + length, np.uint32), np.zeros(n, np.uint32)
+    while True:
+        # ``at`` holds positions in order. Those with one ``base`` tied before this step, and
+        # those with one ``key`` still do. A rank is the place of the first that ties.
+        place = np.arange(len(at), dtype=np.uint32)
+        new, outer = np.ones(len(at) + 1, bool), np.ones(len(at), bool)
+        np.not_equal(key[1:], key[:-1], out=new[1:-1])
+        np.not_equal(base[1:], base[:-1], out=outer[1:])
+        base = (base + np.maximum.accumulate(place * new[:-1])
+                - np.maximum.accumulate(place * outer))
+        rank[at] = base
+        tied = ~(new[1:] & new[:-1])
+        at, base = at[tied], base[tied]
+        if size >= length or not len(at):
+            return rank[:n]
+        step = min(size, length - size)
+        key = base.astype(np.uint64) << bits
+        key |= rank[at + step]
+        if n.bit_length() <= 21:
+            key <<= bits
+            key |= at.view(np.uint64)
+            key.sort()
+            at = (key & mask).astype(np.int64)
+            key >>= bits
+        else:
+            order = np.argsort(key)
+            at, key = at[order], key[order]
+        base, size = (key >> bits).astype(np.uint32), size + step
+
+
 def compare_runs(doc: np.ndarray, start: np.ndarray, n: np.ndarray, data: np.ndarray, length: int):
     """For runs of ``n`` suffixes whose bytes follow each other in ``data``: each suffix's run,
     its place in the run, and whether the same beginning stands earlier. Runs come in the
@@ -105,11 +158,9 @@ def compare_runs(doc: np.ndarray, start: np.ndarray, n: np.ndarray, data: np.nda
     n, offset = n[order], offset[order]
     run = np.repeat(np.arange(len(n)), n)
     within = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
-    prints = np.concatenate([fingerprints(data[i:i + BLOCK + length - 1], length)
-                             for i in range(0, len(data) - length + 1, BLOCK)])
+    ranks = suffix_ranks(data, length)[np.repeat(offset, n) + within]
     run = order[run]
-    prints = prints[np.repeat(offset, n) + within]
-    return run, within, has_previous_factor(prints, doc[run], start[run] + within)
+    return run, within, has_previous_factor(ranks, doc[run], start[run] + within)
 
 
 def stretches(marked: np.ndarray, run: np.ndarray, within: np.ndarray):
@@ -140,6 +191,21 @@ def first_copies(runs: dict[str, np.ndarray], data: bytes, length: int):
 
 #: ``text`` is the CRC-32 of the text, which tells rows with one id apart.
 RUN = {"key": "<u8", "doc": "<i8", "text": "<u4", "start": "<i4", "n": "<u2"}
+#: A run whose bytes travel with it. Runs with one key share their part of a bucket.
+SENT = {"part": "<u1", "doc": "<i8", "text": "<u4", "start": "<i4", "n": "<u2"}
+
+
+def parts_together(part: np.ndarray, size: np.ndarray) -> list[np.ndarray]:
+    """Runs of ``size`` bytes in groups of whole parts, of up to TOGETHER bytes if they can be."""
+    order = np.argsort(part, kind="stable")
+    edges = np.flatnonzero(np.diff(part[order], prepend=-1))
+    groups, begin, total = [], 0, 0
+    for at, more in zip(edges.tolist(), np.add.reduceat(size[order], edges).tolist()):
+        if total and total + more > TOGETHER:
+            groups.append(order[begin:at])
+            begin, total = at, 0
+        total += more
+    return [*groups, order[begin:]]
 
 
 def repeated_passages(docs: DataFrame, length: int = 100, buckets: int | None = None) -> DataFrame:
@@ -149,7 +215,9 @@ def repeated_passages(docs: DataFrame, length: int = 100, buckets: int | None =
     rows is the earlier one."""
     spark = docs.sparkSession
     bound_arrow_batches(spark)
-    buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not buckets:
+        size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+        buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET)
 
     def deal(batches):
         for batch in batches:
@@ -181,7 +249,7 @@ def repeated_passages(docs: DataFrame, length: int = 100, buckets: int | None =
                        "text": np.concatenate([crc, crc[marks]]),
                        "start": np.concatenate([np.where(known, -1 - start, start), start[marks]]),
                        "n": np.concatenate([n, np.zeros(len(marks), np.int64)])}
-            yield _rows(place, buckets, columns, RUN)
+            yield _rows(place, columns, RUN)
 
     def pair(table: pa.Table) -> pa.Table:
         key, doc, text, start, n = _unpack(table, RUN)
@@ -210,10 +278,11 @@ def repeated_passages(docs: DataFrame, length: int = 100, buckets: int | None =
             kept, pieces, later = first_copies(columns, b"".join(data), length)
             # Later copies are settled, so they are spread by document and take no text along.
             place = np.concatenate([kept["key"].view(np.uint64),
-                                    later["doc"].view(np.uint64) * MIX >> np.uint64(20)]) % np.uint64(buckets)
-            return _rows(place.astype(np.int64), buckets, {k: np.concatenate([kept[k], later[k]])
-                                                           for k in ("doc", "text", "start", "n")},
-                         RUN, pieces + [b""] * len(later["n"]))
+                                    later["doc"].view(np.uint64) * MIX >> np.uint64(20)])
+            columns = {k: np.concatenate([kept[k], later[k]]) for k in ("doc", "text", "start", "n")}
+            columns["part"] = place // np.uint64(buckets) % np.uint64(PARTS)
+            return _rows((place % np.uint64(buckets)).astype(np.int64), columns, SENT,
+                         pieces + [b""] * len(later["n"]))
 
         for batch in batches:
             for name, text, runs in zip(*(batch.column(c).to_pylist() for c in range(3))):
@@ -234,15 +303,22 @@ def repeated_passages(docs: DataFrame, length: int = 100, buckets: int | None =
             yield send()
 
     def compare(table: pa.Table) -> pa.Table:
-        doc, text, start, n = _unpack(table, {k: RUN[k] for k in ("doc", "text", "start", "n")})
-        data = np.frombuffer(b"".join(table.column("data").to_pylist()), np.uint8)
+        part, doc, text, start, n = _unpack(table, SENT)
+        n = n.astype(np.int64)
         settled = start < 0
-        parts = [(doc[settled], text[settled], -1 - start[settled], n[settled].astype(np.int64))]
+        parts = [(doc[settled], text[settled], -1 - start[settled], n[settled])]
         if not settled.all():
-            doc, text, start, n = (c[~settled] for c in (doc, text, start, n))
-            run, within, later = compare_runs(doc, start, n, data, length)
-            which, at, n = stretches(later, run, within)
-            parts.append((doc[which], text[which], start[which] + at, n))
+            data = b"".join(table.column("data").to_pylist())
+            part, doc, text, start, n = (c[~settled] for c in (part, doc, text, start, n))
+            size = n + length - 1
+            begin = np.cumsum(size) - size
+            for some in parts_together(part.astype(np.int64), size):
+                piece = np.frombuffer(b"".join([data[a:a + b] for a, b in zip(begin[some].tolist(),
+                                                                             size[some].tolist())]), np.uint8)
+                run, within, later = compare_runs(doc[some], start[some], n[some], piece, length)
+                which, at, count = stretches(later, run, within)
+                which = some[which]
+                parts.append((doc[which], text[which], start[which] + at, count))
         doc, text, start, n = (np.concatenate(c) for c in zip(*parts))
         return pa.table({"doc": doc, "text": text.astype(np.int64), "start": start.astype(np.int64),
                          "stop": start + n + length - 1})
@@ -250,28 +326,31 @@ def repeated_passages(docs: DataFrame, length: int = 100, buckets: int | None =
     # A left join, like the one that applies the result, so that Spark shuffles the texts once.
     return (docs.select("doc_id", "text").join(runs, F.col("doc_id") == F.col("doc"), "left")
             .select("doc_id", "text", "runs")
-            .mapInArrow(fetch, "bucket int, doc binary, text binary, start binary, n binary, data binary")
+            .mapInArrow(fetch, "bucket int, doc binary, text binary, start binary, n binary, part binary, data binary")
             .groupBy("bucket").applyInArrow(compare, "doc bigint, text bigint, start bigint, stop bigint"))
 
 
-def has_previous_factor(prints: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """For suffixes in text order, given by the fingerprints of their beginnings and their
+def has_previous_factor(ranks: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """For suffixes in the order of the corpus, given by the ranks of their beginnings and their
     places: whether one with the same beginning stands at an earlier place."""
-    order = np.argsort(prints)
-    ranked = prints[order]
+    n = np.uint64(max(len(ranks), 1))
+    order = np.sort(ranks.astype(np.uint64) * n + np.arange(len(ranks), dtype=np.uint64))
+    order = (order % n).astype(np.int64)
+    ranked = ranks[order]
+    # Rows that share an id share places, so a suffix is compared with the first of its equals.
     groups = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
-    least = np.minimum.reduceat(order, groups)
-    least = np.repeat(least, np.diff(groups, append=len(order)))
-    later = np.empty(len(prints), bool)
-    later[order] = (doc[order] != doc[least]) | (start[order] != start[least])
+    first = np.repeat(order[groups], np.diff(groups, append=len(order)))
+    later = np.empty(len(ranks), bool)
+    later[order] = (doc[order] != doc[first]) | (start[order] != start[first])
     return later
 
 
 def _with_passages(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
     plain = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     cuts = (repeated_passages(plain, length).groupBy("doc")
-            .agg(F.collect_list(F.struct("text", "start", "stop")).alias("_cuts")))
-    return docs.join(cuts, F.col(id_col) == F.col("doc"), "left").drop("doc")
+            .agg(F.collect_list(F.struct("text", "start", "stop")).alias("_cuts"))
+            .withColumnRenamed("doc", "_cut_doc"))
+    return docs.join(cuts, F.col(id_col) == F.col("_cut_doc"), "left").drop("_cut_doc")
 
 
 def _kept(text: str | None, cuts: list[dict] | None) -> tuple[bytes, int, int]:
