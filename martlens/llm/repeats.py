@@ -148,19 +148,44 @@ def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
         base, size = (key >> bits).astype(np.uint32), size + step
 
 
+def may_repeat(data: np.ndarray, length: int) -> np.ndarray:
+    """False where the next ``length`` bytes surely stand nowhere else in ``data``, by their hash."""
+    prints = [fingerprints(data[i:i + BLOCK + length - 1], length)
+              for i in range(0, len(data) - length + 1, BLOCK)]
+    found = np.zeros(len(data), bool)
+    if prints:
+        key, bits = np.concatenate(prints), np.uint64(len(data).bit_length())
+        key >>= bits
+        key <<= bits
+        key |= np.arange(len(key), dtype=np.uint64)
+        key.sort()
+        at = (key & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+        key >>= bits
+        same = key[1:] == key[:-1]
+        found[at[1:][same]] = found[at[:-1][same]] = True
+    return found
+
+
 def compare_runs(doc: np.ndarray, start: np.ndarray, n: np.ndarray, data: np.ndarray, length: int):
     """For runs of ``n`` suffixes whose bytes follow each other in ``data``: each suffix's run,
     its place in the run, and whether the same beginning stands earlier. Runs come in the
-    order of the corpus."""
+    order of the corpus. Only runs that may hold a repeat have their suffixes ordered."""
     n = n.astype(np.int64)
-    offset = np.cumsum(n + length - 1) - n - length + 1
+    size = n + length - 1
+    begin = np.cumsum(size) - size
+    before = np.concatenate([[0], np.cumsum(may_repeat(data, length))])
+    chosen = before[begin + n] > before[begin]
+    offset = np.cumsum(size * chosen) - size * chosen
     order = np.lexsort((start, doc))
     n, offset = n[order], offset[order]
     run = np.repeat(np.arange(len(n)), n)
     within = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
-    ranks = suffix_ranks(data, length)[np.repeat(offset, n) + within]
-    run = order[run]
-    return run, within, has_previous_factor(ranks, doc[run], start[run] + within)
+    run, later = order[run], np.zeros(len(run), bool)
+    if chosen.any():
+        some = np.repeat(chosen[order], n)
+        ranks = suffix_ranks(data[np.repeat(chosen, size)], length)[(np.repeat(offset, n) + within)[some]]
+        later[some] = has_previous_factor(ranks, doc[run[some]], (start[run] + within)[some])
+    return run, within, later
 
 
 def stretches(marked: np.ndarray, run: np.ndarray, within: np.ndarray):

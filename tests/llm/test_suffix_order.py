@@ -49,3 +49,12 @@ def test_buckets_of_many_parts_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(repeats, "TOGETHER", 500)
     again = {r.doc_id: (r.n_removed, r.kept_sha256, r.doc) for r in repeats.repeat_report(docs).collect()}
     assert again == whole
+
+
+def test_no_repeat_is_ruled_out():
+    data = np.frombuffer((prose(1, 80) + prose(2, 80) + prose(1, 80)).encode(), np.uint8)
+    text = data.tobytes()
+    possible = repeats.may_repeat(data, 100)
+    for at in range(len(text) - 99):
+        assert possible[at] or text.count(text[at:at + 100]) == 1
+    assert not possible.all() and not repeats.may_repeat(data[:50], 100).any()
