@@ -37,6 +37,8 @@ BLOCK, LONGEST_RUN = 1 << 18, 60_000
 #: Bytes of runs whose suffixes a task orders together. Up to 2 ** 21, two ranks and a position
 #: fit into one number, which sorts fastest.
 TOGETHER = 2_000_000
+#: The same where runs arrive dealt by key. Few bytes at a time stay in the processor's cache.
+ONCE_DEALT = 1 << 18
 #: Bytes of text for each bucket that suffixes are dealt to, and the parts of a bucket.
 BUCKET, PARTS = 1 << 24, 256
 FACTORS = [np.uint64(f) for f in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93,
@@ -221,12 +223,12 @@ SENT = {"part": "<u1", "doc": "<i8", "text": "<u4", "start": "<i4", "n": "<u2"}
 
 
 def parts_together(part: np.ndarray, size: np.ndarray) -> list[np.ndarray]:
-    """Runs of ``size`` bytes in groups of whole parts, of up to TOGETHER bytes if they can be."""
+    """Runs of ``size`` bytes in groups of whole parts, of up to ONCE_DEALT bytes if they can be."""
     order = np.argsort(part, kind="stable")
     edges = np.flatnonzero(np.diff(part[order], prepend=-1))
     groups, begin, total = [], 0, 0
     for at, more in zip(edges.tolist(), np.add.reduceat(size[order], edges).tolist()):
-        if total and total + more > TOGETHER:
+        if total and total + more > ONCE_DEALT:
             groups.append(order[begin:at])
             begin, total = at, 0
         total += more

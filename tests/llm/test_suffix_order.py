@@ -34,7 +34,7 @@ def test_a_large_table_orders_like_small_ones():
 
 
 def test_runs_of_one_key_stay_together(monkeypatch):
-    monkeypatch.setattr(repeats, "TOGETHER", 100)
+    monkeypatch.setattr(repeats, "ONCE_DEALT", 100)
     part, size = np.array([3, 1, 3, 2, 1, 9]), np.array([60, 30, 70, 40, 20, 10])
     groups = [sorted(g.tolist()) for g in repeats.parts_together(part, size)]
     assert groups == [[1, 3, 4], [0, 2], [5]]
@@ -46,6 +46,7 @@ def test_buckets_of_many_parts_change_nothing(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string, doc int")
     whole = {r.doc_id: (r.n_removed, r.kept_sha256, r.doc) for r in repeats.repeat_report(docs).collect()}
     assert whole[0][0] == 0 and all(whole[i][0] >= len(shared) for i in range(1, 40))
+    monkeypatch.setattr(repeats, "ONCE_DEALT", 500)
     monkeypatch.setattr(repeats, "TOGETHER", 500)
     again = {r.doc_id: (r.n_removed, r.kept_sha256, r.doc) for r in repeats.repeat_report(docs).collect()}
     assert again == whole
