@@ -74,3 +74,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     recomputing the plan, and a lost executor does not force a recompute."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def share_listing(spark: SparkSession) -> None:
+    """Let each task list several folders where there are many.  By default Spark starts a task
+    per folder, up to 10,000, which costs more than the listing itself.  The setting stays, as a
+    stream lists its source for as long as it runs; a number set by the user is kept."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(key) == "10000":
+        spark.conf.set(key, str(4 * spark.sparkContext.defaultParallelism))
