@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlens.operators.layout import compact
 from martlens.sources.catalog import create_view, ensure_database, fresh_table
-from martlens.streaming.ingest import Target, live_files, read_target
+from martlens.streaming.ingest import Target, commits, live_files, read_target
 
 TARGET_BYTES = 128 * 1024 * 1024
 
@@ -21,7 +21,10 @@ def compact_target(spark: SparkSession, target: Target, database: str, table_nam
     only then point ``table_name`` at the new files, for every session: the name
     is a permanent view of ``database``, replaced in one step.  Returns the
     compacted table and its location."""
-    compact(spark, read_target(spark, target), live_files(spark, target), dst, keys, target_bytes)
+    # There is a record file per commit, so they are read once for all steps.
+    done = commits(spark, target).persist()
+    compact(spark, read_target(spark, target, done=done), live_files(spark, target, done), dst, keys, target_bytes)
+    done.unpersist()
     ensure_database(spark, database)
     create_view(spark, database, table_name, f"SELECT * FROM parquet.`{dst}`")
     return fresh_table(spark, f"`{database}`.`{table_name}`"), dst
